@@ -32,13 +32,14 @@ def tracked_rows(lines: DataFrame, keywords: DataFrame, key_scope: str = "conten
 
 # The row kept for an id: earliest file hour, then earliest line, then a null
 # project before the text ``nan`` (both hash alike), then earliest landing.
-EARLIEST_FIRST = (sort_key("hour_ts") + sort_key("line_no")
-                  + sort_key("project", nulls_last=False) + sort_key("landed_at"))
+def earliest_first():
+    return (sort_key("hour_ts") + sort_key("line_no")
+            + sort_key("project", nulls_last=False) + sort_key("landed_at"))
 
 
 def one_row_per_id(rows: DataFrame, order=None) -> DataFrame:
     """Collapse incoming rows to one per ``unique_id`` (earliest first by default)."""
-    order = EARLIEST_FIRST if order is None else order
+    order = earliest_first() if order is None else order
     return one_row_per_key(rows, "unique_id", order, FACT_COLUMNS)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from tidewatch.functions.hours import hour_of_file, stage_file_name, utc_format, utc_hour
 from tidewatch.functions.rowid import content_id
-from tidewatch.operators.loading import EARLIEST_FIRST, tracked_rows
+from tidewatch.operators.loading import tracked_rows
 from tidewatch.plans.base import base_rows
 from tidewatch.plans.ingest import working_fact_table
 from tidewatch.operators.keywords import KeywordMatcher
@@ -62,7 +62,8 @@ def staged_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-STAGE_ORDER = sort_key("source_file_name") + sort_key("stage_file") + sort_key("line_no")
+def stage_order():
+    return sort_key("source_file_name") + sort_key("stage_file") + sort_key("line_no")
 
 
 def load_staged(table: FactTable, staged: DataFrame, quarantine_path: str | None = None) -> None:
@@ -71,7 +72,7 @@ def load_staged(table: FactTable, staged: DataFrame, quarantine_path: str | None
     if quarantine_path:
         write_table(staged_quarantine(staged), quarantine_path, "overwrite")
     rows = loadable_staged_rows(staged)
-    table.insert_new(one_row_per_key(rows, "unique_id", STAGE_ORDER, FACT_COLUMNS))
+    table.insert_new(one_row_per_key(rows, "unique_id", stage_order(), FACT_COLUMNS))
 
 
 def staged_file_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,4 +214,4 @@ def hourly_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 __all__ = ["staged_id_verification", "stage_fact_reconciliation", "staged_line_quarantine", "staged_file_load",
-           "stage_publish_once", "stage_and_merge_run", "hourly_csv_export", "EARLIEST_FIRST"]
+           "stage_publish_once", "stage_and_merge_run", "hourly_csv_export"]
