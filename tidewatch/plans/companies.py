@@ -16,7 +16,7 @@ from tidewatch.functions.hours import utc_date
 from tidewatch.operators.keywords import companies_of
 from tidewatch.operators.series import (dense_grid, fill_series, longest_true_run, previous,
                                         sentiment)
-from tidewatch.plans.base import company_base_rows, company_hourly, file_hour_span
+from tidewatch.plans.base import BASE_ROWS_SQL, company_base_rows, company_hourly, file_hour_span
 from tidewatch.sources import tables
 
 
@@ -129,3 +129,67 @@ __all__ = [
     "company_rolling_24h_views", "company_peak_hour", "company_rising_streak",
     "company_view_spikes", "company_project_views", "hourly_views_grid", "dense_grid",
 ]
+
+
+# Reference SQL (DuckDB) stating what each report returns; tests compare the plans with it.
+COMPANY_HOURLY_VIEWS_SQL = "WITH " + BASE_ROWS_SQL + """
+SELECT company, hour_ts, sum(views)::BIGINT AS views, count(*)::BIGINT AS lines
+FROM company_rows GROUP BY company, hour_ts"""
+
+COMPANY_HOURLY_SENTIMENT_SQL = "WITH " + BASE_ROWS_SQL + """,
+labelled AS (SELECT *, lag(views) OVER (PARTITION BY company ORDER BY hour_ts) AS prev_views FROM dense)
+SELECT company, hour_ts, views, prev_views,
+       CASE WHEN prev_views IS NULL THEN NULL WHEN views > prev_views THEN 'positive'
+            WHEN views < prev_views THEN 'negative' ELSE 'neutral' END AS sentiment
+FROM labelled"""
+
+COMPANY_DAILY_VIEWS_SQL = "WITH " + BASE_ROWS_SQL + """,
+days AS (SELECT unnest(generate_series(CAST(lo AS DATE), CAST(hi AS DATE), INTERVAL 1 DAY))::DATE AS day FROM file_span),
+daily AS (
+  SELECT c.company, d.day, coalesce(sum(r.views), 0)::BIGINT AS views
+  FROM companies c CROSS JOIN days d
+  LEFT JOIN company_rows r ON r.company = c.company AND CAST(r.hour_ts AS DATE) = d.day
+  GROUP BY c.company, d.day)
+SELECT company, day, views, views - lag(views) OVER (PARTITION BY company ORDER BY day) AS change FROM daily"""
+
+COMPANY_ROLLING_24H_VIEWS_SQL = "WITH " + BASE_ROWS_SQL + """
+SELECT company, d.hour_ts,
+       sum(views) OVER (PARTITION BY company ORDER BY d.hour_ts
+                        RANGE BETWEEN INTERVAL 23 HOUR PRECEDING AND CURRENT ROW)::BIGINT AS views_24h,
+       least(24, CAST(date_diff('hour', (SELECT lo FROM file_span), d.hour_ts) AS INT) + 1)::INT AS hours_covered
+FROM dense d"""
+
+COMPANY_PEAK_HOUR_SQL = "WITH " + BASE_ROWS_SQL + """,
+hourly AS (SELECT company, hour_ts, sum(views) AS views FROM company_rows GROUP BY 1, 2)
+SELECT company, arg_max(hour_ts, (views, -epoch(hour_ts))) AS peak_hour, max(views)::BIGINT AS peak_views,
+       sum(views)::BIGINT AS total_views
+FROM hourly GROUP BY company"""
+
+COMPANY_RISING_STREAK_SQL = "WITH " + BASE_ROWS_SQL + """,
+flagged AS (
+  SELECT company, hour_ts,
+         coalesce(views > lag(views) OVER (PARTITION BY company ORDER BY hour_ts), false) AS rising
+  FROM dense),
+grouped AS (
+  SELECT *, sum(CASE WHEN rising THEN 0 ELSE 1 END) OVER (PARTITION BY company ORDER BY hour_ts) AS grp
+  FROM flagged),
+runs AS (SELECT company, grp, min(hour_ts) AS start, count(*) AS len FROM grouped WHERE rising GROUP BY 1, 2),
+best AS (SELECT company, arg_max(start, (len, -epoch(start))) AS start, max(len) AS len FROM runs GROUP BY 1)
+SELECT c.company, b.start AS streak_start, coalesce(b.len, 0)::INT AS streak_hours
+FROM companies c LEFT JOIN best b USING (company)"""
+
+COMPANY_VIEW_SPIKES_SQL = "WITH " + BASE_ROWS_SQL + """,
+w AS (
+  SELECT company, hour_ts, views,
+         count(*) OVER (PARTITION BY company ORDER BY hour_ts ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING) AS n,
+         avg(views) OVER (PARTITION BY company ORDER BY hour_ts ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING) AS b
+  FROM dense)
+SELECT company, hour_ts, views, CAST(b AS DOUBLE) AS baseline FROM w
+WHERE n = 24 AND b > 0 AND views > 3 * b"""
+
+COMPANY_PROJECT_VIEWS_SQL = "WITH " + BASE_ROWS_SQL + """,
+per AS (SELECT company, project, sum(views)::BIGINT AS views FROM company_rows GROUP BY 1, 2)
+SELECT company, project, views,
+       CASE WHEN sum(views) OVER (PARTITION BY company) <> 0
+            THEN views / sum(views) OVER (PARTITION BY company) END::DOUBLE AS share
+FROM per"""

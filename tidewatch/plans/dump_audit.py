@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.hours import hour_of_file
 from tidewatch.operators.keywords import KeywordMatcher
-from tidewatch.plans.base import base_rows
+from tidewatch.plans.base import BASE_ROWS_SQL, PARSED_LINES_SQL, base_rows
 from tidewatch.sinks.tables import write_table
 from tidewatch.session import new_run_dir
 from tidewatch.sources import tables
@@ -119,3 +119,58 @@ def distinct_titles_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (pairs.groupBy("hour_ts")
             .agg(F.count_distinct("symbol").alias("titles"),
                  F.count(F.lit(1)).alias("title_project_pairs")))
+
+
+# Reference SQL (DuckDB) stating what each audit returns; tests compare the plans with it.
+DUMP_FILE_VALIDATION_REPORT_SQL = "WITH " + PARSED_LINES_SQL + """,
+lines AS (
+  SELECT DISTINCT ON (file_name, landed_at, line_no) file_name, landed_at, line_no, status,
+         CASE WHEN status = 'valid' THEN nullif(p[2], '') END AS symbol,
+         CASE WHEN status = 'valid' THEN CAST(p[3] AS BIGINT) END AS views
+  FROM classified)
+SELECT file_name, landed_at, count(*)::BIGINT AS lines,
+       count(*) FILTER (WHERE status = 'blank')::BIGINT AS blank,
+       count(*) FILTER (WHERE status IN ('field_count', 'bad_number'))::BIGINT AS malformed,
+       count(*) FILTER (WHERE status = 'valid')::BIGINT AS valid,
+       count(*) FILTER (WHERE status = 'valid' AND symbol IS NOT NULL AND EXISTS (
+         SELECT 1 FROM tracked_keywords k WHERE regexp_matches(symbol, '(?i)\\Q' || k.keyword || '\\E')))::BIGINT AS tracked,
+       sum(views)::BIGINT AS views
+FROM lines GROUP BY file_name, landed_at"""
+
+MALFORMED_LINE_QUARANTINE_SQL = "WITH " + PARSED_LINES_SQL + """
+SELECT DISTINCT file_name, landed_at, line_no, line, status AS reason
+FROM classified WHERE status IN ('field_count', 'bad_number')"""
+
+RELANDED_FILES_SQL = """
+WITH pairs AS (SELECT DISTINCT file_name, landed_at, line_no, line FROM dump_lines),
+copies AS (SELECT file_name, landed_at, list(line_no || '|' || line ORDER BY line_no, line) AS content
+           FROM pairs GROUP BY 1, 2),
+per AS (SELECT file_name, count(*) AS copies, min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
+        FROM copies GROUP BY 1 HAVING count(*) >= 2)
+SELECT p.file_name, p.copies::BIGINT AS copies, p.first_landed_at, p.last_landed_at,
+       bool_and(c.content = f.content) AS same_content
+FROM per p JOIN copies c USING (file_name)
+JOIN copies f ON f.file_name = p.file_name AND f.landed_at = p.first_landed_at
+GROUP BY p.file_name, p.copies, p.first_landed_at, p.last_landed_at"""
+
+LATE_FILES_SQL = """
+WITH f AS (SELECT file_name, CAST(strptime(substr(file_name, 11, 11), '%Y%m%d-%H') AS TIMESTAMP) AS hour_ts,
+                  min(landed_at) AS first_landed_at FROM dump_lines GROUP BY file_name)
+SELECT file_name, hour_ts, first_landed_at,
+       (epoch_us(first_landed_at) - epoch_us(hour_ts) - 3600000000) / 3.6e9 AS delay_hours
+FROM f WHERE (epoch_us(first_landed_at) - epoch_us(hour_ts) - 3600000000) / 3.6e9 > 6"""
+
+OUT_OF_RANGE_COUNTS_SQL = "WITH " + PARSED_LINES_SQL + """
+SELECT DISTINCT file_name, landed_at, line_no, project, symbol, views, size,
+       CASE WHEN views < 0 THEN 'negative_views' ELSE 'size_above_32_bit' END AS reason
+FROM valid WHERE views < 0 OR size > 2147483647"""
+
+PROJECT_TRAFFIC_TOTALS_SQL = "WITH " + BASE_ROWS_SQL + """
+SELECT project, count(*)::BIGINT AS lines, sum(views)::BIGINT AS views, count(DISTINCT symbol)::BIGINT AS titles,
+       count(*) / sum(count(*)) OVER () AS share_of_lines
+FROM base GROUP BY project"""
+
+DISTINCT_TITLES_PER_HOUR_SQL = "WITH " + PARSED_LINES_SQL + """
+SELECT hour_ts, count(DISTINCT symbol)::BIGINT AS titles,
+       count(DISTINCT (coalesce(project, chr(0)), symbol))::BIGINT AS title_project_pairs
+FROM valid WHERE symbol IS NOT NULL GROUP BY hour_ts"""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.functions.hours import hour_of_file
+from tidewatch.plans.base import PARSED_LINES_SQL
 from tidewatch.operators.loading import (load_dump_lines, one_row_per_id, quarantine_rows,
                                          tracked_rows, write_quarantine)
 from tidewatch.plans.requests import valid_request_hours, invalid_requests
@@ -157,3 +158,55 @@ def ordered_hourly_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
 __all__ = ["hourly_ingest", "hourly_ingest_hour_scope", "requested_hours_ingest", "hour_range_ingest",
            "dump_to_ranking", "ingest_without_source_dedupe", "ingest_new_rows", "keyword_change_reingest",
            "ordered_hourly_replay", "quarantine_rows"]
+
+
+# Reference SQL (DuckDB) for the loads: the fact table afterwards is the stored
+# rows plus, per unseen id, its earliest row.
+def _tracked_ids_sql(where: str = "TRUE", hour_scoped: bool = False) -> str:
+    prefix = "file_name || '|' || " if hour_scoped else ""
+    return "WITH " + PARSED_LINES_SQL + f""",
+tracked_valid AS (
+  SELECT v.*, sha256({prefix}coalesce(project, 'nan') || '|' || symbol || '|' || views::VARCHAR || '|'
+                     || size::VARCHAR) AS unique_id
+  FROM valid v
+  WHERE symbol IS NOT NULL AND ({where}) AND EXISTS (
+    SELECT 1 FROM tracked_keywords k WHERE regexp_matches(v.symbol, '(?i)\\Q' || k.keyword || '\\E'))),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY unique_id
+                               ORDER BY hour_ts, line_no, project NULLS FIRST, landed_at) AS rn
+  FROM tracked_valid),
+new_rows AS (
+  SELECT unique_id, file_name AS source_file_name, project, symbol, views, size FROM ranked r
+  WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM fact_rows f WHERE f.unique_id = r.unique_id))"""
+
+
+HOURLY_INGEST_SQL = _tracked_ids_sql() + """
+SELECT * FROM fact_rows UNION ALL SELECT * FROM new_rows"""
+
+HOURLY_INGEST_HOUR_SCOPE_SQL = _tracked_ids_sql(hour_scoped=True) + """
+SELECT * FROM fact_rows UNION ALL SELECT * FROM new_rows"""
+
+HOUR_RANGE_INGEST_SQL = _tracked_ids_sql(
+    "hour_ts >= TIMESTAMP '2025-12-10 00:00:00' AND hour_ts < TIMESTAMP '2025-12-12 00:00:00'") + """
+SELECT * FROM fact_rows UNION ALL SELECT * FROM new_rows"""
+
+INGEST_NEW_ROWS_SQL = _tracked_ids_sql() + """
+SELECT * FROM new_rows"""
+
+DUMP_TO_RANKING_SQL = _tracked_ids_sql() + """,
+extended AS (SELECT * FROM fact_rows UNION ALL SELECT * FROM new_rows)
+SELECT symbol, sum(views)::BIGINT AS total_views FROM extended
+WHERE symbol IS NOT NULL AND (contains(lower(symbol), 'amazon') OR contains(lower(symbol), 'apple')
+  OR contains(lower(symbol), 'facebook') OR contains(lower(symbol), 'google') OR contains(lower(symbol), 'microsoft'))
+GROUP BY symbol ORDER BY total_views DESC NULLS LAST, symbol"""
+
+INGEST_WITHOUT_SOURCE_DEDUPE_SQL = "WITH " + PARSED_LINES_SQL + """,
+first_copy AS (SELECT file_name, min(landed_at) AS landed_at FROM dump_lines GROUP BY file_name),
+base AS (SELECT DISTINCT v.* FROM valid v JOIN first_copy USING (file_name, landed_at)),
+ids AS (
+  SELECT sha256(coalesce(project, 'nan') || '|' || symbol || '|' || views::VARCHAR || '|' || size::VARCHAR)
+           AS unique_id, file_name AS source_file_name, project, symbol, views, size
+  FROM base b WHERE symbol IS NOT NULL AND EXISTS (
+    SELECT 1 FROM tracked_keywords k WHERE regexp_matches(b.symbol, '(?i)\\Q' || k.keyword || '\\E')))
+SELECT * FROM fact_rows
+UNION ALL SELECT * FROM ids i WHERE NOT EXISTS (SELECT 1 FROM fact_rows f WHERE f.unique_id = i.unique_id)"""

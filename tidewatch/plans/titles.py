@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidewatch.functions.rowid import content_id
 from tidewatch.operators.keywords import KeywordMatcher, report_company_filter
 from tidewatch.operators.series import sentiment
-from tidewatch.plans.base import base_rows, tracked_base_rows
+from tidewatch.plans.base import BASE_ROWS_SQL, PARSED_LINES_SQL, base_rows, tracked_base_rows
 from tidewatch.sources import tables
 from tidewatch.sources.dumps import distinct_lines, valid_rows
 
@@ -135,3 +135,73 @@ def content_collision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_lines_of(lines: DataFrame) -> DataFrame:
     return distinct_lines(lines)
+
+
+# Reference SQL (DuckDB) stating what each report returns; tests compare the plans with it.
+TRACKED_SHARE_OF_TRAFFIC_SQL = "WITH " + BASE_ROWS_SQL + """,
+flagged AS (
+  SELECT b.*, b.symbol IS NOT NULL AND EXISTS (
+    SELECT 1 FROM tracked_keywords k WHERE regexp_matches(b.symbol, '(?i)\\Q' || k.keyword || '\\E')) AS t
+  FROM base b)
+SELECT hour_ts, sum(views)::BIGINT AS total_views,
+       coalesce(sum(CASE WHEN t THEN views END), 0)::BIGINT AS tracked_views,
+       CASE WHEN sum(views) <> 0 THEN coalesce(sum(CASE WHEN t THEN views END), 0) / sum(views) END::DOUBLE AS share
+FROM flagged GROUP BY hour_ts"""
+
+TRACKED_TITLE_HOURLY_VIEWS_SQL = "WITH " + BASE_ROWS_SQL + """
+SELECT symbol, hour_ts, sum(views)::BIGINT AS views, count(DISTINCT project)::BIGINT AS projects
+FROM tracked GROUP BY symbol, hour_ts"""
+
+KEYWORD_COVERAGE_SQL = "WITH " + BASE_ROWS_SQL + """
+SELECT k.slot, k.keyword, count(DISTINCT b.symbol)::BIGINT AS titles, count(b.symbol)::BIGINT AS rows,
+       coalesce(sum(b.views), 0)::BIGINT AS views
+FROM tracked_keywords k LEFT JOIN base b
+  ON b.symbol IS NOT NULL AND regexp_matches(b.symbol, '(?i)\\Q' || k.keyword || '\\E')
+GROUP BY k.slot, k.keyword"""
+
+FILTER_DISAGREEMENT_REPORT_SQL = "WITH " + PARSED_LINES_SQL + """,
+titles AS (SELECT DISTINCT symbol FROM valid WHERE symbol IS NOT NULL),
+flags AS (
+  SELECT symbol,
+         EXISTS (SELECT 1 FROM tracked_keywords k
+                 WHERE regexp_matches(symbol, '(?i)\\Q' || k.keyword || '\\E')) AS config_match,
+         (contains(lower(symbol), 'amazon') OR contains(lower(symbol), 'apple')
+          OR contains(lower(symbol), 'facebook') OR contains(lower(symbol), 'google')
+          OR contains(lower(symbol), 'microsoft')) AS report_match
+  FROM titles)
+SELECT * FROM flags WHERE config_match <> report_match"""
+
+EXACT_TITLE_FILTER_SQL = "WITH " + PARSED_LINES_SQL + """
+SELECT file_name, landed_at, line_no, project, symbol, views, size
+FROM valid WHERE symbol IN (SELECT keyword FROM tracked_keywords)"""
+
+COMPANY_PAGE_SENTIMENT_SQL = "WITH " + BASE_ROWS_SQL + """,
+pages AS (SELECT DISTINCT file_name, hour_ts, project, symbol, views, size FROM base
+          WHERE symbol IN (SELECT keyword FROM tracked_keywords)),
+hourly AS (SELECT symbol, hour_ts, sum(views)::BIGINT AS views FROM pages GROUP BY 1, 2),
+labelled AS (SELECT *, lag(views) OVER (PARTITION BY symbol ORDER BY hour_ts) AS prev_views FROM hourly)
+SELECT symbol, hour_ts, views, prev_views,
+       CASE WHEN prev_views IS NULL THEN NULL WHEN views > prev_views THEN 'positive'
+            WHEN views < prev_views THEN 'negative' ELSE 'neutral' END AS sentiment
+FROM labelled"""
+
+_TRACKED_TITLE_HOURS_SQL = "WITH " + PARSED_LINES_SQL + """,
+th AS (SELECT DISTINCT symbol, hour_ts FROM valid v WHERE symbol IS NOT NULL AND EXISTS (
+         SELECT 1 FROM tracked_keywords k WHERE regexp_matches(v.symbol, '(?i)\\Q' || k.keyword || '\\E')))"""
+
+TITLE_FIRST_LAST_SEEN_SQL = _TRACKED_TITLE_HOURS_SQL + """
+SELECT symbol, min(hour_ts) AS first_hour, max(hour_ts) AS last_hour, count(*)::BIGINT AS hours
+FROM th GROUP BY symbol"""
+
+NEW_TITLES_PER_HOUR_SQL = _TRACKED_TITLE_HOURS_SQL + """,
+f AS (SELECT symbol, min(hour_ts) AS first FROM th GROUP BY symbol)
+SELECT th.hour_ts, count(*) FILTER (WHERE th.hour_ts = f.first)::BIGINT AS new_titles, count(*)::BIGINT AS titles
+FROM th JOIN f USING (symbol) GROUP BY th.hour_ts"""
+
+CONTENT_COLLISION_REPORT_SQL = "WITH " + BASE_ROWS_SQL + """,
+ids AS (SELECT *, sha256(coalesce(project, 'nan') || '|' || symbol || '|' || views::VARCHAR || '|'
+                         || size::VARCHAR) AS unique_id FROM tracked),
+per AS (SELECT unique_id, min(hour_ts) AS first_hour, count(DISTINCT hour_ts) AS hours FROM ids GROUP BY 1)
+SELECT i.unique_id, min(i.symbol) AS symbol, any_value(p.hours)::BIGINT AS hours, any_value(p.first_hour) AS first_hour,
+       sum(CASE WHEN i.hour_ts > p.first_hour THEN i.views END)::BIGINT AS lost_views
+FROM ids i JOIN per p USING (unique_id) WHERE p.hours >= 2 GROUP BY i.unique_id"""
