@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,15 +85,22 @@ class FactTable:
         """Append the rows whose id is not stored yet; a rerun appends nothing.
 
         ``incoming`` should hold one row per id unless repeats are meant to be
-        appended (the literal warehouse merge).  A null id fails the write
-        inside the same pass instead of being appended on every run.
+        appended (the literal warehouse merge).  The batch is first written
+        once to a staging folder beside the table: both sides of the merge
+        read that written batch instead of recomputing it, and the merge's
+        lineage starts there.  A null id fails the staging write instead of
+        being appended on every run.
         """
-        checked = incoming.withColumn(
+        checked = incoming.select(*FACT_COLUMNS).withColumn(
             "unique_id",
             F.when(F.col("unique_id").isNull(),
                    F.raise_error(F.lit("a row with a null unique_id cannot be merged"))
                    ).otherwise(F.col("unique_id")))
-        self.append(self.new_rows(checked))
+        staging = f"{self.path}.__incoming-{uuid.uuid4().hex[:12]}"
+        write_table(checked, staging, "errorifexists")
+        batch = self.spark.read.schema(schemas.FACT_ROWS).parquet(staging)
+        self.append(self.new_rows(batch))
+        delete_path(self.spark, staging)
 
 
 def sort_key(col: str, nulls_last: bool = True) -> list[Column]:
