@@ -20,16 +20,17 @@ from tidewatch.functions.numbers import zero_fraction_bigint
 STAGED_COLUMNS = ["unique_id", "source_file_name", "project", "symbol", "views", "size"]
 HEADER = ",".join(STAGED_COLUMNS)
 
-# One field after the start of the line or a comma: a quoted field (doubled
-# quotes inside) or an unquoted run without commas.  Written without nested
-# alternation under a star so long titles do not recurse deeply.
-FIELD_PATTERN = r'(?:^|,)("[^"]*(?:""[^"]*)*"|[^,]*)'
+# One field after its comma (the line is given a leading comma, so every match
+# consumes its separator and empty fields are never skipped): a quoted field
+# with doubled quotes inside, or an unquoted run without commas.  Written
+# without alternation under a star so long titles do not recurse deeply.
+FIELD_PATTERN = r',("[^"]*(?:""[^"]*)*"|[^,]*)'
 
 
 def csv_fields(line: Column | str) -> Column:
     """The fields of one CSV line: quotes removed, doubled quotes undone, unquoted empty -> null."""
     c = F.col(line) if isinstance(line, str) else line
-    tokens = F.regexp_extract_all(c, F.lit(FIELD_PATTERN), 1)
+    tokens = F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(FIELD_PATTERN), 1)
 
     def unquote(t: Column) -> Column:
         quoted = t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)
