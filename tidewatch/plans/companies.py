@@ -193,3 +193,23 @@ SELECT company, project, views,
        CASE WHEN sum(views) OVER (PARTITION BY company) <> 0
             THEN views / sum(views) OVER (PARTITION BY company) END::DOUBLE AS share
 FROM per"""
+
+
+def company_share_of_voice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour, each company's share of all company-attributed views in that hour.
+
+    Puts the companies on one scale: a rise in one company's share means
+    interest moved toward it, whatever the overall traffic did.
+    """
+    lines, keywords = _inputs(spark, tables_dir)
+    dense = dense_company_hourly(lines, keywords)
+    hour_total = F.sum("views").over(Window.partitionBy("hour_ts"))
+    return dense.select("company", "hour_ts", "views",
+                        F.when(hour_total != 0, F.col("views") / hour_total).cast("double").alias("share"))
+
+
+COMPANY_SHARE_OF_VOICE_SQL = "WITH " + BASE_ROWS_SQL + """
+SELECT company, hour_ts, views,
+       CASE WHEN sum(views) OVER (PARTITION BY hour_ts) <> 0
+            THEN views / sum(views) OVER (PARTITION BY hour_ts) END::DOUBLE AS share
+FROM dense"""
