@@ -11,10 +11,20 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-def span(df: DataFrame, col: str) -> tuple[dt.datetime | None, dt.datetime | None]:
-    """(min, max) of one column: a single-row aggregate brought to the driver."""
+def span(df: DataFrame, col: str) -> tuple:
+    """(min, max) of one column: a single-row aggregate brought to the driver.
+
+    Timestamps come back as time-zone-aware UTC datetimes, so date and hour
+    arithmetic on the driver does not depend on the Python process's zone.
+    """
+    if isinstance(df.schema[col].dataType, T.TimestampType):
+        row = df.agg(F.min(F.unix_micros(col)).alias("lo"), F.max(F.unix_micros(col)).alias("hi")).first()
+        to_ts = lambda us: None if us is None else (
+            dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=us))
+        return to_ts(row["lo"]), to_ts(row["hi"])
     row = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
     return row["lo"], row["hi"]
 
