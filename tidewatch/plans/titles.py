@@ -118,19 +118,19 @@ def new_titles_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def content_collision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Content ids found in two or more hours: the rows a content-id load drops."""
+    """Content ids found in two or more hours: the rows a content-id load drops.
+
+    Per id and hour first (partial aggregation), then per id: the views of
+    later hours are the id's total minus its first hour's views.
+    """
     lines, keywords = _inputs(spark, tables_dir)
     rows = tracked_base_rows(lines, keywords).withColumn("unique_id", content_id())
     per_hour = rows.groupBy("unique_id", "hour_ts").agg(F.sum("views").alias("_v"), F.min("symbol").alias("_s"))
-    w = Window.partitionBy("unique_id")
-    return (per_hour.withColumn("first_hour", F.min("hour_ts").over(w))
-            .withColumn("hours", F.count(F.lit(1)).over(w))
-            .where(F.col("hours") >= 2)
-            .groupBy("unique_id")
-            .agg(F.min("_s").alias("symbol"), F.first("hours").alias("hours"),
-                 F.min("first_hour").alias("first_hour"),
-                 F.sum(F.when(F.col("hour_ts") > F.col("first_hour"), F.col("_v"))).alias("lost_views"))
-            .select("unique_id", "symbol", F.col("hours").cast("bigint"), "first_hour", "lost_views"))
+    return (per_hour.groupBy("unique_id")
+            .agg(F.min("_s").alias("symbol"), F.count(F.lit(1)).alias("hours"),
+                 F.min("hour_ts").alias("first_hour"),
+                 (F.sum("_v") - F.min_by("_v", "hour_ts")).alias("lost_views"))
+            .where(F.col("hours") >= 2))
 
 
 def distinct_lines_of(lines: DataFrame) -> DataFrame:
