@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import gzip
-import os
 
 from tidewatch.sources.dumps import read_dump_files
 
@@ -27,4 +26,3 @@ def test_read_dump_files_numbers_lines(spark, tmp_path):
     plain = df[df["file_name"] == "pageviews-20251210-170000.gz"].sort_values("line_no")
     assert plain["line"].tolist() == csv_lines and plain["line_no"].tolist() == list(range(1, 20001))
     assert df.groupby("file_name")["landed_at"].nunique().eq(1).all()
-    assert os.path.exists(raw)

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
-
 from pyspark.sql import functions as F
 
-from tests.helpers import FIVE, example_lines, hour_file, write_tables
+from tests.helpers import FIVE, example_lines, hour_file
 from tidewatch.operators.loading import load_dump_lines
 from tidewatch.plans import ingest
 from tidewatch.plans.reports import rank_tracked_titles
@@ -118,4 +116,3 @@ WHERE symbol IS NOT NULL AND EXISTS (SELECT 1 FROM tracked_keywords k
     want = pd.concat(rows, ignore_index=True)
     assert len(got) == len(want)
     assert sorted(got["unique_id"]) == sorted(want["unique_id"])
-    assert os.environ.get("TEST_DATA_DIR")

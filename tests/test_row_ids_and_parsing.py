@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import functions as F
-
 from tidewatch.functions.casefold import fold_case, simple_fold
 from tidewatch.functions.rowid import content_id, hour_scoped_id
 from tidewatch.operators.keywords import KeywordMatcher, report_company_filter
@@ -83,4 +81,13 @@ def test_substring_join_equals_broadcast_match(spark, small_dir):
     b = sorted(map(tuple, narrow.attach(rows).select("symbol", "slot").collect()))
     assert a == b and len(a) > 0
     assert wide.matching(rows).count() == narrow.matching(rows).count()
-    assert F is not None
+
+
+def test_flag_is_the_same_within_and_beyond_the_broadcast_bound(spark, odd_dir):
+    from tidewatch.sources import tables
+    from tidewatch.sources.dumps import valid_rows
+    rows = valid_rows(tables.dump_lines(spark, odd_dir)).select("line_no", "file_name", "symbol")
+    kws = tables.tracked_keywords(spark, odd_dir).select("keyword")
+    a = KeywordMatcher(kws).flag(rows).groupBy("tracked").count().orderBy("tracked").collect()
+    b = KeywordMatcher(kws, max_broadcast=0).flag(rows).groupBy("tracked").count().orderBy("tracked").collect()
+    assert a == b and len(a) == 2

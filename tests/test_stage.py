@@ -88,7 +88,11 @@ def test_hourly_csv_round_trip(spark, odd_dir, tmp_path):
     stage.export_hourly_csv(rows, out)
     back = stage.read_hourly_csv(spark, out).toPandas()
     key = ["hour_ts", "project", "symbol", "views", "size"]
-    norm = lambda d: sorted(map(tuple, d[key].astype(object).where(d[key].notna(), None).values.tolist()), key=str)
+
+    def norm(d):
+        cells = d[key].astype(object).where(d[key].notna(), None).values.tolist()
+        return sorted(map(tuple, cells), key=str)
+
     assert norm(back) == norm(pdf)
     # Rewriting one hour with fewer rows replaces that hour only.
     first_hour = pdf["hour_ts"].min()

@@ -78,7 +78,19 @@ class KeywordMatcher:
         return rows.join(titles, symbol, "left_semi")
 
     def flag(self, rows: DataFrame, symbol: str = "symbol", name: str = "tracked") -> DataFrame:
-        """Rows with a boolean column saying whether the title matches."""
+        """Rows with a boolean column saying whether the title matches.
+
+        Within the broadcast bound the flag is one per-row expression over the
+        (size-checked) keyword list, so no row moves; beyond it, the matched
+        distinct titles are joined back.
+        """
+        if self._fits_broadcast():
+            words = [r["_kw"] for r in self._prepared().select("_kw").distinct().collect()
+                     if r["_kw"] is not None]
+            sym = _norm(symbol, self.case)
+            hit = F.exists(F.array(*[F.lit(w) for w in words]) if words else F.array().cast("array<string>"),
+                           lambda k: sym.contains(k))
+            return rows.withColumn(name, F.coalesce(hit & F.col(symbol).isNotNull(), F.lit(False)))
         titles = self.matching(rows.select(symbol).where(F.col(symbol).isNotNull()).distinct(), symbol)
         return (rows.join(titles.withColumn(name, F.lit(True)), symbol, "left")
                 .withColumn(name, F.coalesce(F.col(name), F.lit(False))))

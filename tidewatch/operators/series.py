@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def _utc_from_micros(us: int | None) -> dt.datetime | None:
+    if us is None:
+        return None
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=us)
+
+
 def span(df: DataFrame, col: str) -> tuple:
     """(min, max) of one column: a single-row aggregate brought to the driver.
 
@@ -22,9 +28,7 @@ def span(df: DataFrame, col: str) -> tuple:
     """
     if isinstance(df.schema[col].dataType, T.TimestampType):
         row = df.agg(F.min(F.unix_micros(col)).alias("lo"), F.max(F.unix_micros(col)).alias("hi")).first()
-        to_ts = lambda us: None if us is None else (
-            dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=us))
-        return to_ts(row["lo"]), to_ts(row["hi"])
+        return _utc_from_micros(row["lo"]), _utc_from_micros(row["hi"])
     row = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
     return row["lo"], row["hi"]
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewatch import schemas
 from tidewatch.functions.hours import hour_of_file
 from tidewatch.functions.numbers import INTEGER_TEXT
 
@@ -125,6 +124,3 @@ def read_dump_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
                     (F.col("_rid") - F.col("_first") + F.col("_before") + 1).alias("line_no"),
                     "line"))
 
-
-def dump_lines_schema():
-    return schemas.DUMP_LINES
