@@ -9,6 +9,8 @@ join against the stored ids followed by an append.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,10 @@ from tidewatch.functions.rowid import row_id
 from tidewatch.operators.keywords import KeywordMatcher
 from tidewatch.schemas import FACT_COLUMNS
 from tidewatch.sinks.tables import FactTable, one_row_per_key, sort_key
-from tidewatch.sources.dumps import FIELD_COUNT, BAD_NUMBER, parse_lines, valid_rows
+from tidewatch.functions.hours import hour_of_file
+from tidewatch.session import delete_path
+from tidewatch.sinks.tables import write_table
+from tidewatch.sources.dumps import BAD_NUMBER, FIELD_COUNT, VALID, parse_lines, valid_rows
 
 
 def tracked_rows(lines: DataFrame, keywords: DataFrame, key_scope: str = "content") -> DataFrame:
@@ -60,12 +65,29 @@ def load_dump_lines(table: FactTable, lines: DataFrame, keywords: DataFrame, key
                     dedupe_source: bool = True, quarantine_path: str | None = None) -> None:
     """Load tracked rows of ``lines`` into ``table``: create if absent, quarantine, append new ids.
 
-    With ``dedupe_source=False`` every incoming row with an unseen id is
-    appended, repeats included: the warehouse merge's literal behaviour.
+    The raw lines are scanned and parsed once: only malformed lines and valid
+    tracked rows (both small parts of a dump) are kept, written once beside
+    the table, and both the quarantine and the load read that.  With
+    ``dedupe_source=False`` every incoming row with an unseen id is appended,
+    repeats included: the warehouse merge's literal behaviour.
     """
     table.create_if_absent()
+    matcher = KeywordMatcher(keywords.select("keyword"), case="fold")
+    status = F.col("status")
+    parsed = matcher.flag(parse_lines(lines), "symbol", "_tracked")
+    kept = parsed.where(status.isin(FIELD_COUNT, BAD_NUMBER) | ((status == VALID) & F.col("_tracked")))
+    split = f"{table.path}.__lines-{uuid.uuid4().hex[:12]}"
+    write_table(kept.drop("_tracked", "_parts"), split, "errorifexists")
+    once = table.spark.read.parquet(split)
     if quarantine_path:
-        write_quarantine(lines, quarantine_path)
-    rows = tracked_rows(lines, keywords, key_scope)
+        quarantine = (once.where(status.isin(FIELD_COUNT, BAD_NUMBER))
+                      .select("file_name", "landed_at", "line_no", "line", status.alias("reason"))
+                      .dropDuplicates(["file_name", "landed_at", "line_no"]))
+        write_table(quarantine, quarantine_path, "overwrite")
+    rows = (once.where(status == VALID)
+            .withColumn("hour_ts", hour_of_file("file_name"))
+            .withColumn("source_file_name", F.col("file_name"))
+            .withColumn("unique_id", row_id(key_scope)))
     incoming = one_row_per_id(rows) if dedupe_source else rows.select(*FACT_COLUMNS)
     table.insert_new(incoming)
+    delete_path(table.spark, split)

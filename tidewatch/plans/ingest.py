@@ -149,9 +149,13 @@ def ordered_hourly_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
              .withColumn("hour_ts", hour_of_file("file_name"))
              .orderBy(F.col("hour_ts").asc_nulls_last(), "file_name").collect())
     staged_rows = spark.read.parquet(staged)
+    # Files without tracked rows merge nothing; their (empty) merges are skipped.
+    with_rows = {r["file_name"] for r in staged_rows.select("file_name").distinct().collect()}
     for f in files:
+        if f["file_name"] not in with_rows:
+            continue
         batch = staged_rows.where(F.col("file_name") == f["file_name"]).select(*FACT_COLUMNS)
-        table.insert_new(batch)
+        table.insert_new(batch, stage=False)
     return table.read()
 
 

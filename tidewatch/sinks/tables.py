@@ -81,21 +81,25 @@ class FactTable:
         stored = self.ids().join(incoming_ids, "unique_id", "left_semi")
         return incoming.join(stored, "unique_id", "left_anti")
 
-    def insert_new(self, incoming: DataFrame) -> None:
+    def insert_new(self, incoming: DataFrame, stage: bool = True) -> None:
         """Append the rows whose id is not stored yet; a rerun appends nothing.
 
         ``incoming`` should hold one row per id unless repeats are meant to be
         appended (the literal warehouse merge).  The batch is first written
         once to a staging folder beside the table: both sides of the merge
         read that written batch instead of recomputing it, and the merge's
-        lineage starts there.  A null id fails the staging write instead of
-        being appended on every run.
+        lineage starts there (``stage=False`` skips this for a batch that is
+        already a written table).  A null id fails the write instead of being
+        appended on every run.
         """
         checked = incoming.select(*FACT_COLUMNS).withColumn(
             "unique_id",
             F.when(F.col("unique_id").isNull(),
                    F.raise_error(F.lit("a row with a null unique_id cannot be merged"))
                    ).otherwise(F.col("unique_id")))
+        if not stage:
+            self.append(self.new_rows(checked))
+            return
         staging = f"{self.path}.__incoming-{uuid.uuid4().hex[:12]}"
         write_table(checked, staging, "errorifexists")
         batch = self.spark.read.schema(schemas.FACT_ROWS).parquet(staging)
