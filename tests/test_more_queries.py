@@ -135,3 +135,27 @@ def test_ranking_reads_two_columns_and_runs_in_the_jvm(spark, small_dir):
     from tidewatch.plans.companies import company_hourly_views
     plan2 = company_hourly_views(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan2 and "BatchEval" not in plan2
+
+
+def test_hour_range_filter_reaches_the_scan(spark, small_dir):
+    import datetime as dt
+    lines = tables.dump_lines(spark, small_dir)
+    start = dt.datetime(2025, 12, 10, tzinfo=dt.timezone.utc)
+    df = ingest.lines_in_hour_range(lines, start, start + dt.timedelta(days=2))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(file_name,pageviews-20251210-000000.gz)" in plan
+    hours = df.select(F.min("file_name"), F.max("file_name")).first()
+    assert hours[0] == "pageviews-20251210-000000.gz" and hours[1] == "pageviews-20251211-230000.gz"
+
+
+def test_results_do_not_depend_on_partition_count(spark, odd_dir):
+    from tidewatch.plans.companies import company_hourly_views
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = sorted(map(tuple, company_hourly_views(spark, odd_dir).collect()))
+        spark.conf.set("spark.sql.shuffle.partitions", "7")
+        seven = sorted(map(tuple, company_hourly_views(spark, odd_dir).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert one == seven

@@ -71,10 +71,21 @@ DEFAULT_RANGE = (dt.datetime(2025, 12, 10, tzinfo=dt.timezone.utc),
                  dt.datetime(2025, 12, 12, tzinfo=dt.timezone.utc))
 
 
+def _name_of_hour(ts: dt.datetime) -> str:
+    return ts.astimezone(dt.timezone.utc).strftime("pageviews-%Y%m%d-%H0000.gz")
+
+
 def lines_in_hour_range(lines: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
-    """Lines of dump files whose hour lies in [start, end)."""
+    """Lines of dump files whose hour lies in [start, end).
+
+    Dump names are zero-padded, so their string order is their hour order: the
+    name range is a plain comparison that reaches the Parquet scan (row groups
+    outside it are skipped), and the exact hour test runs on what remains.
+    """
     h = hour_of_file("file_name")
-    return lines.where((h >= F.lit(start)) & (h < F.lit(end)))
+    name = F.col("file_name")
+    return lines.where((name >= F.lit(_name_of_hour(start))) & (name < F.lit(_name_of_hour(end)))
+                       & (h >= F.lit(start)) & (h < F.lit(end)))
 
 
 def hour_range_ingest(spark: SparkSession, tables_dir: str, start: dt.datetime = DEFAULT_RANGE[0],
