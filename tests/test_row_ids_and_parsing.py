@@ -91,3 +91,13 @@ def test_flag_is_the_same_within_and_beyond_the_broadcast_bound(spark, odd_dir):
     a = KeywordMatcher(kws).flag(rows).groupBy("tracked").count().orderBy("tracked").collect()
     b = KeywordMatcher(kws, max_broadcast=0).flag(rows).groupBy("tracked").count().orderBy("tracked").collect()
     assert a == b and len(a) == 2
+
+
+def test_flag_treats_keywords_literally(spark):
+    # Made-up keywords with regex syntax, including the quote terminator itself.
+    kws = spark.createDataFrame([("1", "a\\Eb"), ("2", "C++"), ("3", "x|y")], "slot string, keyword string")
+    titles = spark.createDataFrame([("za\\Ebz",), ("ab",), ("C++_book",), ("CC",), ("x|y_page",), ("x",), (None,)],
+                                   "symbol string")
+    got = {r["symbol"]: r["tracked"] for r in KeywordMatcher(kws).flag(titles).collect()}
+    assert got == {"za\\Ebz": True, "ab": False, "C++_book": True, "CC": False, "x|y_page": True, "x": False,
+                   None: False}

@@ -26,11 +26,20 @@ from tidewatch.functions.casefold import fold_case
 
 # Largest keyword list matched by broadcasting it to every task.
 DEFAULT_MAX_BROADCAST = 2000
+# Largest keyword list written out as one per-row expression when flagging.
+MAX_INLINE_KEYWORDS = 256
 
 # The fixed company names of the original ranking report, lower case.
 REPORT_COMPANIES = ("amazon", "apple", "facebook", "google", "microsoft")
 
 
+def quote_literal(text: str) -> str:
+    """A regular expression matching ``text`` literally (Java's quoting rule)."""
+    if "\\E" not in text:
+        return "\\Q" + text + "\\E"
+    return "\\Q" + text.replace("\\E", "\\E\\\\E\\Q") + "\\E"
+
+
 def _norm(col: Column | str, case: str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     if case == "fold":
@@ -80,17 +89,20 @@ class KeywordMatcher:
     def flag(self, rows: DataFrame, symbol: str = "symbol", name: str = "tracked") -> DataFrame:
         """Rows with a boolean column saying whether the title matches.
 
-        Within the broadcast bound the flag is one per-row expression over the
-        (size-checked) keyword list, so no row moves; beyond it, the matched
-        distinct titles are joined back.
+        For a short keyword list (checked against ``MAX_INLINE_KEYWORDS``) the
+        flag is one per-row expression, so no row moves; for longer lists the
+        matched distinct titles are joined back.
         """
-        if self._fits_broadcast():
-            words = [r["_kw"] for r in self._prepared().select("_kw").distinct().collect()
-                     if r["_kw"] is not None]
-            sym = _norm(symbol, self.case)
-            hit = F.exists(F.array(*[F.lit(w) for w in words]) if words else F.array().cast("array<string>"),
-                           lambda k: sym.contains(k))
-            return rows.withColumn(name, F.coalesce(hit & F.col(symbol).isNotNull(), F.lit(False)))
+        if self.keywords.limit(MAX_INLINE_KEYWORDS + 1).count() <= MAX_INLINE_KEYWORDS:
+            words = sorted({r["_kw"] for r in self._prepared().select("_kw").distinct().collect()
+                            if r["_kw"] is not None})
+            # One regular expression: the literal (quoted) folded keywords as
+            # alternatives, compiled once, tested against the folded title
+            # once per row.  Both sides are folded, so no case flag is needed.
+            hit = F.col("_sym").rlike("|".join(quote_literal(w) for w in words)) if words else F.lit(False)
+            return (rows.withColumn("_sym", _norm(symbol, self.case))
+                    .withColumn(name, F.coalesce(hit & F.col(symbol).isNotNull(), F.lit(False)))
+                    .drop("_sym"))
         titles = self.matching(rows.select(symbol).where(F.col(symbol).isNotNull()).distinct(), symbol)
         return (rows.join(titles.withColumn(name, F.lit(True)), symbol, "left")
                 .withColumn(name, F.coalesce(F.col(name), F.lit(False))))
