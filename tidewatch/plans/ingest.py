@@ -18,7 +18,7 @@ from tidewatch.functions.hours import hour_of_file
 from tidewatch.plans.base import PARSED_LINES_SQL
 from tidewatch.operators.loading import (load_dump_lines, one_row_per_id, quarantine_rows,
                                          tracked_rows, write_quarantine)
-from tidewatch.plans.requests import valid_request_hours, invalid_requests
+from tidewatch.plans.requests import REQUEST_HOURS_SQL, invalid_requests, valid_request_hours
 from tidewatch.plans.reports import rank_tracked_titles
 from tidewatch.schemas import FACT_COLUMNS
 from tidewatch.session import new_run_dir
@@ -177,9 +177,9 @@ __all__ = ["hourly_ingest", "hourly_ingest_hour_scope", "requested_hours_ingest"
 
 # Reference SQL (DuckDB) for the loads: the fact table afterwards is the stored
 # rows plus, per unseen id, its earliest row.
-def _tracked_ids_sql(where: str = "TRUE", hour_scoped: bool = False) -> str:
+def _tracked_ids_sql(where: str = "TRUE", hour_scoped: bool = False, extra_ctes: str = "") -> str:
     prefix = "file_name || '|' || " if hour_scoped else ""
-    return "WITH " + PARSED_LINES_SQL + f""",
+    return "WITH " + (extra_ctes + "," if extra_ctes else "") + PARSED_LINES_SQL + f""",
 tracked_valid AS (
   SELECT v.*, sha256({prefix}coalesce(project, 'nan') || '|' || symbol || '|' || views::VARCHAR || '|'
                      || size::VARCHAR) AS unique_id
@@ -205,6 +205,10 @@ HOUR_RANGE_INGEST_SQL = _tracked_ids_sql(
     "hour_ts >= TIMESTAMP '2025-12-10 00:00:00' AND hour_ts < TIMESTAMP '2025-12-12 00:00:00'") + """
 SELECT * FROM fact_rows UNION ALL SELECT * FROM new_rows"""
 
+REQUESTED_HOURS_INGEST_SQL = _tracked_ids_sql(
+    "file_name IN (SELECT file_name FROM valid_hours)", extra_ctes=REQUEST_HOURS_SQL) + """
+SELECT * FROM fact_rows UNION ALL SELECT * FROM new_rows"""
+
 INGEST_NEW_ROWS_SQL = _tracked_ids_sql() + """
 SELECT * FROM new_rows"""
 
