@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.llm import exact_dedup, language, mixing, packing, toxicity
+from tidewatch.llm import (exact_dedup, html_text, jaccard_join, language, mixing, neighbours, packing, substring_dedup,
+                           toxicity)
 from tidewatch.llm.store import share_package
 
 
@@ -38,7 +39,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document; the fifth marked ``held_out`` taught the model nothing."""
     docs = read(spark, tables_dir, "documents")
     model = toxicity_model(docs, read(spark, tables_dir, "labels"))
-    return toxicity.score_toxicity(docs, model).select(
+    scored = docs.select("doc_id", toxicity.toxicity_score(model, F.col("text")).alias("score"))
+    return scored.select(
         "doc_id", F.coalesce(fold("doc_id", 5) == 0, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
@@ -67,3 +69,26 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which document stands for each group of texts that differ only in white space."""
     return exact_dedup.exact_duplicates(read(spark, tables_dir, "documents")).withColumnRenamed("keep_key", "keep_id")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.extract_text(read(spark, tables_dir, "pages")).withColumn(
+        "n_chars", F.char_length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth vector."""
+    return neighbours.nearest_neighbours(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that an earlier document has."""
+    return substring_dedup.remove_repeats(read(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents linked by three quarters of their five-word shingles, grouped by the smallest id."""
+    return jaccard_join.similar_documents(read(spark, tables_dir, "documents")).withColumnRenamed(
+        "component", "component_id")

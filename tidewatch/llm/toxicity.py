@@ -12,9 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidewatch.llm.hashing import char_ngrams, distinct
 from tidewatch.llm.store import sample_per_label
@@ -101,27 +100,21 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "label",
     return train(sample["text"].tolist(), sample["label"].to_numpy(), prior)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", keep: tuple[str, ...] = ("doc_id",),
-                   score: str = "score") -> DataFrame:
-    """The columns ``keep`` and the probability of label 1 for every row.
+def toxicity_score(model: ToxicityModel, text: Column) -> Column:
+    """The probability of label 1; a null or empty text has no features and gets the intercept's."""
+    buckets, weights, intercept, lengths = model.buckets, model.weights, model.intercept, model.lengths
 
-    A null or empty text has no features and gets the score of the intercept.
-    """
-    packed = model.buckets, model.weights, model.intercept, model.lengths
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        buckets, weights, intercept, lengths = packed
+    @F.pandas_udf("double")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         active = np.zeros(1 << BITS, bool)
         active[buckets] = True
         for batch in batches:
-            scores = np.empty(len(batch))
-            for row, value in enumerate(batch.pop("_text")):
+            scores = np.full(len(batch), intercept)
+            for row, value in enumerate(batch):
                 value = (value or "").lower()
                 hits = [part[active[part]] for n in lengths for part in char_ngrams(value, n, BITS)]
-                found = distinct(np.concatenate(hits)) if hits else np.empty(0, np.uint32)
-                scores[row] = intercept + weights[np.searchsorted(buckets, found)].sum()
-            batch[score] = 1 / (1 + np.exp(-np.clip(scores, -30, 30)))
-            yield batch
+                if hits:
+                    scores[row] += weights[np.searchsorted(buckets, distinct(np.concatenate(hits)))].sum()
+            yield pd.Series(1 / (1 + np.exp(-np.clip(scores, -30, 30))))
 
-    schema = T.StructType([docs.schema[c] for c in keep] + [T.StructField(score, T.DoubleType())])
-    return docs.select(*keep, F.col(text).alias("_text")).mapInPandas(run, schema)
+    return run(text)
