@@ -129,7 +129,8 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     near = keys.join(leaders.select("band", "a"), "band").select("a", F.col("first").alias("b")).distinct()
     clusters = connected_components(near)
 
-    texts = docs.select(F.col(key).alias("node"), F.col(text).alias("text")).join(clusters, "node")
+    # The clusters grow with the corpus, so they are never broadcast; hashing them spares a sort of the texts.
+    texts = docs.select(F.col(key).alias("node"), F.col(text).alias("text")).join(clusters.hint("shuffle_hash"), "node")
     weights = (docs.select(F.col(key).alias("node"), F.length(text).alias("chars")).join(clusters, "node")
                .groupBy("component").agg(F.ceil(F.sum("chars") / F.lit(block_chars)).cast("int").alias("blocks")))
     block, other = F.pmod(F.xxhash64("node"), F.col("blocks")), F.col("other")
