@@ -111,7 +111,7 @@ def usable(vector: str) -> F.Column:
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: F.Column, k: int = 5, key: str = "vec_id",
-                       vector: str = "embedding", trees: int = 4, leaf_size: int = 256, search_rows: int = 8192,
+                       vector: str = "embedding", trees: int = 4, leaf_size: int = 1024, search_rows: int = 8192,
                        search_share: float = 1.0, sample_rows: int = 50_000, seed: int = 0) -> DataFrame:
     """The ``k`` nearest other rows found for every query row.
 
