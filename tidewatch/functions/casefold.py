@@ -58,7 +58,32 @@ def fold_case(col: Column | str) -> Column:
     return F.translate(F.col(col) if isinstance(col, str) else col, src, dst)
 
 
+@lru_cache(maxsize=1)
+def full_fold_table() -> tuple[str, str, dict[str, str]]:
+    """Code points that fold to one other code point, as for ``translate``, and those that fold to several."""
+    src, dst, several = [], [], {}
+    for cp in range(sys.maxunicode + 1):
+        ch = chr(cp)
+        folded = ch.casefold()
+        if folded == ch:
+            continue
+        if len(folded) == 1:
+            src.append(ch)
+            dst.append(folded)
+        else:
+            several[ch] = folded
+    return "".join(src), "".join(dst), several
+
+
 def full_fold_case(col: Column | str) -> Column:
-    """Full case folding (``ß`` → ``ss``, ``ſ`` → ``s``), as upper- then lower-casing."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.lower(F.upper(c))
+    """Full Unicode case folding (``ß`` to ``ss``, ``ſ`` to ``s``).
+
+    The few characters that fold to several are replaced only in texts that
+    hold one of them.
+    """
+    src, dst, several = full_fold_table()
+    c = F.translate(F.col(col) if isinstance(col, str) else col, src, dst)
+    expanded = c
+    for ch, folded in several.items():
+        expanded = F.replace(expanded, F.lit(ch), F.lit(folded))
+    return F.when(c.rlike("[" + "".join(several) + "]"), expanded).otherwise(c)

@@ -35,7 +35,8 @@ def hour_of_file(file_name: Column | str, pattern: str = DUMP_NAME_PATTERN) -> C
 
 def utc_wall_clock(ts: Column | str) -> Column:
     """A timestamp as UTC wall-clock time (``timestamp_ntz``)."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), _c(ts).cast("timestamp_ntz"))
+    seconds = (F.unix_micros(_c(ts).cast("timestamp")) / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
 def utc_format(ts: Column | str, fmt: str) -> Column:

@@ -1,55 +1,17 @@
-"""Heavy hitters by weight in one pass, with a bounded per-task summary.
-
-Each task sums weights per key over its own rows and keeps only keys whose
-local weight is at least ``local_share`` of the task's total weight, plus the
-task's total.  A key dropped by a task loses at most ``local_share`` of that
-task's weight, so over all tasks an estimate undercounts by at most
-``local_share`` of the grand total.  A task emits at most ``1 / local_share``
-keys, so the shuffle after the scan is bounded no matter how many distinct
-keys the data holds.
-"""
+"""Keys that carry a large share of a total."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SUMMARY_SCHEMA = "key string, weight double, is_total boolean"
-
-
-def _summarise(local_share: float):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums: dict = {}
-        total = 0.0
-        for pdf in batches:
-            pdf = pdf.dropna(subset=["key"])
-            w = pdf["weight"].astype("float64").fillna(0.0)
-            total += float(w.sum())
-            grouped = w.groupby(pdf["key"]).sum()
-            for k, v in grouped.items():
-                sums[k] = sums.get(k, 0.0) + float(v)
-        cut = local_share * abs(total)
-        kept = [(k, v, False) for k, v in sums.items() if v >= cut and v > 0]
-        kept.append((None, total, True))
-        yield pd.DataFrame(kept, columns=["key", "weight", "is_total"])
-    return run
-
 
-def heavy_hitters(rows: DataFrame, key: str, weight: str, share: float, local_share: float) -> DataFrame:
-    """Keys whose weight is at least ``share`` of the total, with estimated weights.
+def heavy_hitters(rows: DataFrame, key: str, weight: str, share: float) -> DataFrame:
+    """Keys whose weight is at least ``share`` of the total over all rows.
 
-    Every key at or above ``share`` is returned; a returned key's estimate is
-    below its true weight by at most ``local_share`` of the total; keys below
-    ``share - local_share`` are never returned.
+    Sums are taken in each task before the shuffle.  Rows with a null key count
+    toward the total only, which comes to the driver as one number.
     """
-    summary = rows.select(F.col(key).cast("string").alias("key"), F.col(weight).alias("weight")) \
-        .mapInPandas(_summarise(local_share), SUMMARY_SCHEMA)
-    merged = (summary.groupBy("key", "is_total").agg(F.sum("weight").alias("weight")))
-    # The merged summary is small (bounded per task), so the global window is cheap.
-    total = F.sum(F.when(F.col("is_total"), F.col("weight"))).over(Window.partitionBy())
-    return (merged.withColumn("_total", total)
-            .where(~F.col("is_total") & (F.col("weight") >= (share - local_share) * F.col("_total")))
-            .select(F.col("key").alias(key), F.col("weight").alias("est_" + weight)))
+    total = rows.agg(F.sum(weight)).first()[0] or 0
+    sums = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum(weight).cast("double").alias("est_" + weight))
+    return sums.where((F.col("est_" + weight) >= F.lit(share * total)) & (F.col("est_" + weight) > 0))

@@ -31,11 +31,9 @@ def approx_distinct_titles_per_hour(spark: SparkSession, tables_dir: str) -> Dat
             .agg(F.approx_count_distinct("symbol", DISTINCT_RSD).cast("double").alias("est_titles")))
 
 
-def approx_heavy_hitter_titles(spark: SparkSession, tables_dir: str, share: float = 0.01,
-                               local_share: float = 0.00005) -> DataFrame:
-    """Titles drawing at least 1% of all views, estimated within 1% of their views."""
-    rows = base_rows(tables.dump_lines(spark, tables_dir)).where(F.col("symbol").isNotNull())
-    return heavy_hitters(rows, "symbol", "views", share, local_share)
+def approx_heavy_hitter_titles(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
+    """Titles drawing at least 1% of all views."""
+    return heavy_hitters(base_rows(tables.dump_lines(spark, tables_dir)), "symbol", "views", share)
 
 
 def approx_company_hourly_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -114,11 +114,11 @@ def project_traffic_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_titles_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact distinct titles and (project, title) pairs per dump hour, over all copies."""
-    rows = valid_rows(tables.dump_lines(spark, tables_dir)).where(F.col("symbol").isNotNull())
+    rows = valid_rows(tables.dump_lines(spark, tables_dir))
     pairs = rows.select("hour_ts", "project", "symbol").distinct()
     return (pairs.groupBy("hour_ts")
             .agg(F.count_distinct("symbol").alias("titles"),
-                 F.count(F.lit(1)).alias("title_project_pairs")))
+                 F.count("symbol").alias("title_project_pairs")))
 
 
 # Reference SQL (DuckDB) stating what each audit returns; tests compare the plans with it.
@@ -172,5 +172,6 @@ FROM base GROUP BY project"""
 
 DISTINCT_TITLES_PER_HOUR_SQL = "WITH " + PARSED_LINES_SQL + """
 SELECT hour_ts, count(DISTINCT symbol)::BIGINT AS titles,
-       count(DISTINCT (coalesce(project, chr(0)), symbol))::BIGINT AS title_project_pairs
-FROM valid WHERE symbol IS NOT NULL GROUP BY hour_ts"""
+       count(DISTINCT (coalesce(project, chr(0)), symbol)) FILTER (WHERE symbol IS NOT NULL)::BIGINT
+         AS title_project_pairs
+FROM valid GROUP BY hour_ts"""

@@ -112,6 +112,11 @@ def existing_stage_names(spark: SparkSession, staged_lines: DataFrame, stage_dir
     manifest = f"{stage_dir}/{MANIFEST}"
     if path_exists(spark, manifest):
         listed = listed.unionByName(spark.read.parquet(manifest).select("stage_name", "data_lines"))
+    if path_exists(spark, f"{stage_dir}/files/_SUCCESS"):
+        # Batches of a run that stopped before it wrote the manifest are in the stage all the same.
+        written = read_partitioned_csv(spark, f"{stage_dir}/files", STAGED_CSV_SCHEMA).groupBy("stage_name").agg(
+            F.count(F.lit(1)).alias("data_lines"))
+        listed = listed.unionByName(written.join(listed.select("stage_name"), "stage_name", "left_anti"))
     return listed.groupBy("stage_name").agg(F.sum("data_lines").alias("data_lines"))
 
 

@@ -12,6 +12,9 @@ from tidewatch.schemas import FACT_COLUMNS
 from tidewatch.session import delete_path, path_exists, rename_path
 
 
+RETIRED = ".__old"
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
     writer = df.write.mode(mode)
     if partition_by:
@@ -27,16 +30,36 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str, partition_by: l
     place, so readers never see a half-written table.  ``df`` may read from
     ``path`` itself.
     """
-    staging = path.rstrip("/") + ".__new"
-    retired = path.rstrip("/") + ".__old"
-    write_table(df, staging, "overwrite", partition_by)
-    if path_exists(spark, path):
-        rename_path(spark, path, retired)
-    rename_path(spark, staging, path)
-    if path_exists(spark, retired):
+    recover_table(spark, path)
+    staging = f"{path.rstrip('/')}.__new-{uuid.uuid4().hex[:12]}"
+    retired = path.rstrip("/") + RETIRED
+    write_table(df, staging, "errorifexists", partition_by)
+    replaced = path_exists(spark, path)
+    if replaced:
+        move(spark, path, retired)
+    move(spark, staging, path)
+    if replaced:
         delete_path(spark, retired)
 
 
+def move(spark: SparkSession, src: str, dst: str) -> None:
+    """Rename a folder to a free name, or fail."""
+    if path_exists(spark, dst) or not rename_path(spark, src, dst):
+        raise OSError(f"cannot rename {src} to {dst}")
+
+
+def recover_table(spark: SparkSession, path: str) -> None:
+    """Undo a replacement that stopped between its two renames.
+
+    Without a table at ``path`` the retired one comes back.  With one, the
+    retired copy is out of date and is set aside under a name of its own.
+    """
+    retired = path.rstrip("/") + RETIRED
+    if path_exists(spark, retired):
+        aside = f"{retired}-{uuid.uuid4().hex[:12]}"
+        move(spark, retired, aside if path_exists(spark, path) else path)
+
+
 class FactTable:
     """The fact table: a Parquet folder of page rows, insert-only, keyed by ``unique_id``.
 
@@ -50,14 +73,23 @@ class FactTable:
         self.path = path.rstrip("/")
 
     def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
+        """Whether a complete table is there; what a stopped write left does not count."""
+        recover_table(self.spark, self.path)
+        return path_exists(self.spark, f"{self.path}/_SUCCESS")
 
     def create_if_absent(self, initial: DataFrame | None = None) -> bool:
-        """Create the table (empty, or holding ``initial``) unless it exists; True if created."""
+        """Create the table (empty, or holding ``initial``) unless it exists; True if created.
+
+        It is written beside its place and renamed when complete.
+        """
         if self.exists():
             return False
         rows = initial if initial is not None else self.spark.createDataFrame([], schemas.FACT_ROWS)
-        write_table(rows.select(*FACT_COLUMNS), self.path, "errorifexists")
+        run = uuid.uuid4().hex[:12]
+        write_table(rows.select(*FACT_COLUMNS), f"{self.path}.__new-{run}", "errorifexists")
+        if path_exists(self.spark, self.path):
+            move(self.spark, self.path, f"{self.path}.__incomplete-{run}")
+        move(self.spark, f"{self.path}.__new-{run}", self.path)
         return True
 
     def read(self) -> DataFrame:
