@@ -180,7 +180,7 @@ def test_operators_take_empty_tables(spark):
     assert substring_dedup.remove_repeats(docs).count() == 0
     assert mixing.mix_sources(docs.withColumn("size", mixing.count_words("text")), [1], 1.0).count() == 0
     assert packing.pack_documents(docs, queries.vocabulary()).count() == 0
-    model = toxicity.fit_toxicity(docs.withColumn("label", F.lit(1)))
+    model = toxicity.fit_toxicity(docs, docs.withColumn("label", F.lit(1)))
     assert docs.select(toxicity.toxicity_score(model, F.col("text"))).count() == 0
     assert language.predict_languages(docs, language.fit_languages(docs.withColumn("lang", F.lit("en")))).count() == 0
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")

@@ -32,7 +32,7 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel
     """Fit on the labelled documents outside the held-out fifth."""
     known = labels.where((fold("doc_id", 5) != 0) & F.col("toxic").isNotNull()).groupBy("doc_id").agg(
         F.max("toxic").alias("label"))
-    return toxicity.fit_toxicity(docs.select("doc_id", "text").join(known, "doc_id"))
+    return toxicity.fit_toxicity(docs, known)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -82,19 +82,22 @@ def train(texts: list[str], labels: np.ndarray, prior: float, lengths: tuple[int
     return ToxicityModel(lengths, buckets, (w * scale).astype(np.float64), float(b + shift))
 
 
-def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "label", key: str = "doc_id",
+def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "label", key: str = "doc_id",
                  per_class: int = 2000, max_chars: int = 20_000) -> ToxicityModel:
     """Fit on a bounded sample of labelled texts.
 
-    At most about ``per_class`` rows of each class with texts of up to
-    ``max_chars`` characters are gathered (a hash of ``key`` chooses them), so
-    the driver holds at most ``2 * per_class * max_chars`` characters whatever
-    the corpus size.  Rows without a text or label are left out.
+    ``labels`` has one row per labelled ``key``.  A hash of the key chooses
+    about ``per_class`` rows of each class, which are few enough to broadcast,
+    so the documents stay where they are.  Of the chosen documents, those with
+    a text of up to ``max_chars`` characters are gathered: the driver holds at
+    most ``2 * per_class * max_chars`` characters whatever the corpus size.
     """
-    rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
-    rows = rows.where(F.col("label").isin(0, 1) & F.col("text").isNotNull() & (F.length("text") <= max_chars))
-    sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    sample = sample_per_label(rows, "label", "key", per_class).select("text", "label", "key").toPandas()
+    known = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).where(
+        F.col("label").isin(0, 1))
+    sizes = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
+    chosen = sample_per_label(known, "label", "key", per_class)
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where(F.length("text") <= max_chars)
+    sample = texts.join(F.broadcast(chosen), "key").toPandas()
     sample = sample.sort_values(["key", "text"]).drop_duplicates("text")
     prior = sizes.get(1, 0) / max(1, sum(sizes.values()))
     return train(sample["text"].tolist(), sample["label"].to_numpy(), prior)
