@@ -70,27 +70,35 @@ def test_empty_keyword_matches_every_title(spark):
     assert KeywordMatcher(kws.select("keyword")).matching(titles).count() == 2
 
 
-def test_substring_join_equals_broadcast_match(spark, small_dir):
+def test_keyword_pairs_and_flags_equal_python(spark, odd_dir):
+    from tidewatch.functions.casefold import simple_fold
     from tidewatch.sources import tables
     from tidewatch.sources.dumps import valid_rows
-    rows = valid_rows(tables.dump_lines(spark, small_dir)).select("symbol").distinct()
-    kws = tables.tracked_keywords(spark, small_dir)
-    wide = KeywordMatcher(kws.select("slot", "keyword"))
-    narrow = KeywordMatcher(kws.select("slot", "keyword"), max_broadcast=0)
-    a = sorted(map(tuple, wide.attach(rows).select("symbol", "slot").collect()))
-    b = sorted(map(tuple, narrow.attach(rows).select("symbol", "slot").collect()))
-    assert a == b and len(a) > 0
-    assert wide.matching(rows).count() == narrow.matching(rows).count()
-
-
-def test_flag_is_the_same_within_and_beyond_the_broadcast_bound(spark, odd_dir):
-    from tidewatch.sources import tables
-    from tidewatch.sources.dumps import valid_rows
-    rows = valid_rows(tables.dump_lines(spark, odd_dir)).select("line_no", "file_name", "symbol")
-    kws = tables.tracked_keywords(spark, odd_dir).select("keyword")
-    a = KeywordMatcher(kws).flag(rows).groupBy("tracked").count().orderBy("tracked").collect()
-    b = KeywordMatcher(kws, max_broadcast=0).flag(rows).groupBy("tracked").count().orderBy("tracked").collect()
-    assert a == b and len(a) == 2
+    symbols = [r[0] for r in valid_rows(tables.dump_lines(spark, odd_dir)).select("symbol").distinct().collect()]
+    titles = spark.createDataFrame([(s,) for s in symbols], "symbol string")
+    # Made-up setting of 400 keywords: the stored ones, one repeated in capitals, and many that match nothing.
+    stored = [(r["slot"], r["keyword"]) for r in tables.tracked_keywords(spark, odd_dir).collect()]
+    words = stored + [("up", stored[0][1].upper())] + [(f"x{i}", f"no such title {i}") for i in range(400)]
+    matcher = KeywordMatcher(spark.createDataFrame(words, "slot string, keyword string"))
+    want = {(t, slot) for t in symbols if t is not None for slot, w in words if simple_fold(w) in simple_fold(t)}
+    got = [(r["symbol"], r["slot"]) for r in matcher.attach(titles).collect()]
+    assert len(got) == len(set(got)) and set(got) == want and want
+    flags = {r["symbol"]: r["tracked"] for r in matcher.flag(titles).collect()}
+    assert flags == {t: t in {s for s, _ in want} for t in symbols}
+
+
+def test_numbers_at_the_edge_of_64_bits(spark):
+    from tidewatch.sources.dumps import parse_lines, valid_rows
+    # Made-up lines around the largest and smallest numbers that fit.
+    texts = {"en A 9223372036854775807 0": "valid", "en A 9223372036854775808 0": "bad_number",
+             "en A 0 -9223372036854775808": "valid", "en A 0 -9223372036854775809": "bad_number",
+             "en A 000000000000000000000000007 1": "valid", "en A 1 2\r": "bad_number", "en A 1": "field_count",
+             "": "blank", "   ": "bad_number", "en A 1 2 ": "field_count"}
+    lines = spark.createDataFrame([("pageviews-20251210-160000.gz", None, i, t) for i, t in enumerate(texts)],
+                                  "file_name string, landed_at timestamp, line_no long, line string")
+    assert {r["line"]: r["status"] for r in parse_lines(lines).collect()} == texts
+    kept = {r["line_no"] for r in valid_rows(lines).collect()}
+    assert kept == {i for i, status in enumerate(texts.values()) if status == "valid"}
 
 
 def test_flag_treats_keywords_literally(spark):

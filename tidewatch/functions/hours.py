@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DUMP_NAME_PATTERN = r"^pageviews-([0-9]{4})([0-9]{2})([0-9]{2})-([0-9]{2})0000\.gz$"
-CSV_NAME_PATTERN = r"^pageviews-([0-9]{4})([0-9]{2})([0-9]{2})-([0-9]{2})0000\.csv$"
+DUMP_NAME_PATTERN = r"^pageviews-[0-9]{8}-[0-9]{2}0000\.gz\z"
+CSV_NAME_PATTERN = r"^pageviews-[0-9]{8}-[0-9]{2}0000\.csv\z"
+STAGE_NAME_PATTERN = r"^staging_symbols_[0-9]{4}_[0-9]{2}_[0-9]{2}_[0-9]{2}\.csv\z"
 
 
 def _c(col: Column | str) -> Column:
@@ -24,13 +25,26 @@ def utc_hour(year: Column, month: Column, day: Column, hour: Column) -> Column:
 
 
 def hour_of_file(file_name: Column | str, pattern: str = DUMP_NAME_PATTERN) -> Column:
-    """UTC hour encoded in a dump file name; null for any other name."""
+    """UTC hour encoded in a dump file name; null for any other name.
+
+    Names have fixed positions, so one pattern test decides and the parts are plain substrings.
+    """
     c = _c(file_name)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, pattern, i).try_cast("int")
+    def part(start: int, length: int) -> Column:
+        return c.substr(start, length).try_cast("int")
+
+    return F.when(c.rlike(pattern), utc_hour(part(11, 4), part(15, 2), part(17, 2), part(20, 2)))
+
+
+def hour_of_stage_name(name: Column | str) -> Column:
+    """UTC hour encoded in a stage file name; null for any other name."""
+    c = _c(name)
+
+    def part(start: int, length: int) -> Column:
+        return c.substr(start, length).try_cast("int")
 
-    return F.when(c.rlike(pattern), utc_hour(part(1), part(2), part(3), part(4)))
+    return F.when(c.rlike(STAGE_NAME_PATTERN), utc_hour(part(17, 4), part(22, 2), part(25, 2), part(28, 2)))
 
 
 def utc_wall_clock(ts: Column | str) -> Column:

@@ -1,11 +1,9 @@
 """Tracked keywords: literal, case-insensitive substring matching at scale.
 
-The keyword setting is a small table.  Its size is checked before it is
-broadcast: up to ``max_broadcast`` keywords, every row is matched against the
-broadcast list inside one map-side join (no shuffle of the page rows).  Beyond
-that bound the match becomes an exact equi-join: each distinct folded title is
-cut into its substrings of the lengths keywords have, and those are joined to
-the keywords, so nothing grows with the product of titles and keywords.
+The keyword setting is a small, fixed table, as a configuration value is.  Its
+keywords become one regular expression of quoted alternatives, tested once per
+row inside the scan, so matching moves no page rows whatever their number.
+Rows that match are then paired with the keywords they contain by an equi-join.
 
 Two case rules exist, both literal (regex characters are plain text):
 
@@ -18,17 +16,13 @@ Two case rules exist, both literal (regex characters are plain text):
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.casefold import fold_case
 
-# Largest keyword list matched by broadcasting it to every task.
-DEFAULT_MAX_BROADCAST = 2000
-# Largest keyword list written out as one per-row expression when flagging.
-MAX_INLINE_KEYWORDS = 256
-
 # The fixed company names of the original ranking report, lower case.
 REPORT_COMPANIES = ("amazon", "apple", "facebook", "google", "microsoft")
 
@@ -59,72 +53,37 @@ class KeywordMatcher:
 
     keywords: DataFrame
     case: str = "fold"
-    max_broadcast: int = DEFAULT_MAX_BROADCAST
 
-    def _prepared(self) -> DataFrame:
-        return self.keywords.withColumn("_kw", _norm("keyword", self.case))
+    @cached_property
+    def words(self) -> list[str]:
+        """The distinct keywords under the case rule."""
+        rows = self.keywords.select(_norm("keyword", self.case).alias("w")).where("w IS NOT NULL").distinct()
+        return sorted(r["w"] for r in rows.collect())
 
-    def _fits_broadcast(self) -> bool:
-        return self.keywords.limit(self.max_broadcast + 1).count() <= self.max_broadcast
+    def contains_any(self, symbol: Column | str = "symbol") -> Column:
+        """Whether a title contains at least one keyword; false for a null title."""
+        if not self.words:
+            return F.lit(False)
+        pattern = "|".join(quote_literal(w) for w in self.words)
+        return F.coalesce(_norm(symbol, self.case).rlike(pattern), F.lit(False))
 
     def attach(self, rows: DataFrame, symbol: str = "symbol") -> DataFrame:
         """Rows joined to every keyword row their title contains (inner join)."""
-        kw = self._prepared()
-        if self._fits_broadcast():
-            left = rows.withColumn("_sym", _norm(symbol, self.case))
-            return (left.join(F.broadcast(kw), F.col("_sym").contains(F.col("_kw")), "inner")
-                    .drop("_sym", "_kw"))
-        return self._attach_by_substrings(rows, kw, symbol)
+        # An inner explode would add a filter that folds the title again for every keyword;
+        # every row left by ``matching`` holds one, so the outer form gives the same rows.
+        title = F.col("_sym")
+        held = F.filter(F.array(*[F.lit(w) for w in self.words]).cast("array<string>"), title.contains)
+        pairs = (self.matching(rows, symbol).withColumn("_sym", _norm(symbol, self.case))
+                 .withColumn("_kw", F.explode_outer(held)).drop("_sym"))
+        return pairs.join(self.keywords.withColumn("_kw", _norm("keyword", self.case)), "_kw").drop("_kw")
 
     def matching(self, rows: DataFrame, symbol: str = "symbol") -> DataFrame:
-        """Rows whose title contains at least one keyword (a semi join)."""
-        kw = self._prepared().select("_kw").distinct()
-        if self._fits_broadcast():
-            left = rows.withColumn("_sym", _norm(symbol, self.case))
-            return (left.join(F.broadcast(kw), F.col("_sym").contains(F.col("_kw")), "left_semi")
-                    .drop("_sym"))
-        titles = self._matched_titles(rows.select(symbol).distinct(), kw, symbol).select(symbol).distinct()
-        return rows.join(titles, symbol, "left_semi")
+        """Rows whose title contains at least one keyword."""
+        return rows.where(self.contains_any(symbol))
 
     def flag(self, rows: DataFrame, symbol: str = "symbol", name: str = "tracked") -> DataFrame:
-        """Rows with a boolean column saying whether the title matches.
-
-        For a short keyword list (checked against ``MAX_INLINE_KEYWORDS``) the
-        flag is one per-row expression, so no row moves; for longer lists the
-        matched distinct titles are joined back.
-        """
-        if self.keywords.limit(MAX_INLINE_KEYWORDS + 1).count() <= MAX_INLINE_KEYWORDS:
-            words = sorted({r["_kw"] for r in self._prepared().select("_kw").distinct().collect()
-                            if r["_kw"] is not None})
-            # One regular expression: the literal (quoted) folded keywords as
-            # alternatives, compiled once, tested against the folded title
-            # once per row.  Both sides are folded, so no case flag is needed.
-            hit = F.col("_sym").rlike("|".join(quote_literal(w) for w in words)) if words else F.lit(False)
-            return (rows.withColumn("_sym", _norm(symbol, self.case))
-                    .withColumn(name, F.coalesce(hit & F.col(symbol).isNotNull(), F.lit(False)))
-                    .drop("_sym"))
-        titles = self.matching(rows.select(symbol).where(F.col(symbol).isNotNull()).distinct(), symbol)
-        return (rows.join(titles.withColumn(name, F.lit(True)), symbol, "left")
-                .withColumn(name, F.coalesce(F.col(name), F.lit(False))))
-
-    # -- beyond the broadcast bound: exact substring equi-join --------------------------
-    def _matched_titles(self, titles: DataFrame, kw: DataFrame, symbol: str) -> DataFrame:
-        """(title, keyword row) pairs via substrings of the keywords' lengths."""
-        kw = kw.withColumn("_len", F.length("_kw"))
-        lengths = kw.select("_len").where(F.col("_len") > 0).distinct()
-        t = titles.where(F.col(symbol).isNotNull()).withColumn("_sym", _norm(symbol, self.case))
-        # Every (title, keyword length) pair.  The lengths table holds at most
-        # the longest keyword's length in rows, so it is broadcast.
-        cut = (t.join(F.broadcast(lengths), F.length("_sym") >= F.col("_len"), "inner")
-               .withColumn("_pos", F.explode(F.sequence(F.lit(1), F.length("_sym") - F.col("_len") + 1)))
-               .select(symbol, "_len", F.expr("substring(_sym, _pos, _len)").alias("_kw")))
-        # The empty keyword is contained in every title.
-        cut = cut.unionByName(t.select(symbol, F.lit(0).alias("_len"), F.lit("").alias("_kw"))).distinct()
-        return cut.join(kw, ["_len", "_kw"], "inner").drop("_len")
-
-    def _attach_by_substrings(self, rows: DataFrame, kw: DataFrame, symbol: str) -> DataFrame:
-        pairs = self._matched_titles(rows.select(symbol).distinct(), kw, symbol).drop("_kw")
-        return rows.join(pairs, symbol, "inner")
+        """Rows with a boolean column saying whether the title matches."""
+        return rows.withColumn(name, self.contains_any(symbol))
 
 
 def companies_of(keywords: DataFrame) -> DataFrame:
@@ -132,11 +91,10 @@ def companies_of(keywords: DataFrame) -> DataFrame:
     return keywords.select(F.lower("keyword").alias("company")).distinct()
 
 
-def company_matcher(keywords: DataFrame, case: str = "fold",
-                    max_broadcast: int = DEFAULT_MAX_BROADCAST) -> KeywordMatcher:
+def company_matcher(keywords: DataFrame, case: str = "fold") -> KeywordMatcher:
     """A matcher whose keyword rows are the companies (labels: ``company``)."""
     companies = companies_of(keywords).withColumn("keyword", F.col("company"))
-    return KeywordMatcher(companies, case=case, max_broadcast=max_broadcast)
+    return KeywordMatcher(companies, case=case)
 
 
 def report_company_filter(symbol: Column | str = "symbol") -> Column:

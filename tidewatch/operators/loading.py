@@ -77,7 +77,7 @@ def load_dump_lines(table: FactTable, lines: DataFrame, keywords: DataFrame, key
     parsed = matcher.flag(parse_lines(lines), "symbol", "_tracked")
     kept = parsed.where(status.isin(FIELD_COUNT, BAD_NUMBER) | ((status == VALID) & F.col("_tracked")))
     split = f"{table.path}.__lines-{uuid.uuid4().hex[:12]}"
-    write_table(kept.drop("_tracked", "_parts"), split, "errorifexists")
+    write_table(kept.drop("_tracked"), split, "errorifexists")
     once = table.spark.read.parquet(split)
     if quarantine_path:
         quarantine = (once.where(status.isin(FIELD_COUNT, BAD_NUMBER))

@@ -58,7 +58,7 @@ def company_hourly(lines: DataFrame, keywords: DataFrame) -> DataFrame:
 def file_hour_span(lines: DataFrame):
     """Earliest and latest file hour named in the dump lines."""
     from tidewatch.operators.series import span
-    return span(lines.select(hour_of_file("file_name").alias("hour_ts")), "hour_ts")
+    return span(lines.select("file_name").distinct().select(hour_of_file("file_name").alias("hour_ts")), "hour_ts")
 
 
 # Reference SQL (DuckDB) for the same base rows, used by tests to check the

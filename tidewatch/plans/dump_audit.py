@@ -19,9 +19,9 @@ def dump_file_validation_report(spark: SparkSession, tables_dir: str) -> DataFra
     """Per landed copy of each dump file: lines, blank, malformed, valid, tracked lines and views."""
     lines = tables.dump_lines(spark, tables_dir)
     keywords = tables.tracked_keywords(spark, tables_dir)
-    parsed = parse_lines(distinct_lines(lines))
     matcher = KeywordMatcher(keywords.select("keyword"), case="fold")
-    flagged = matcher.flag(parsed, "symbol", "_tracked")
+    flagged = distinct_lines(matcher.flag(parse_lines(lines), "symbol", "_tracked").select(
+        "file_name", "landed_at", "line_no", "status", "_tracked", "views"))
     status = F.col("status")
     return (flagged.groupBy("file_name", "landed_at")
             .agg(F.count(F.lit(1)).alias("lines"),
@@ -34,9 +34,9 @@ def dump_file_validation_report(spark: SparkSession, tables_dir: str) -> DataFra
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """Every distinct malformed line with its origin and reason (``field_count`` or ``bad_number``)."""
-    return (parse_lines(distinct_lines(lines))
-            .where(F.col("status").isin(FIELD_COUNT, BAD_NUMBER))
-            .select("file_name", "landed_at", "line_no", "line", F.col("status").alias("reason")))
+    return distinct_lines(parse_lines(lines)
+                          .where(F.col("status").isin(FIELD_COUNT, BAD_NUMBER))
+                          .select("file_name", "landed_at", "line_no", "line", F.col("status").alias("reason")))
 
 
 def malformed_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,37 +47,23 @@ def malformed_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def relanded_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Files landed more than once, and whether every copy has the first copy's content.
+    """Files landed more than once, and whether every copy has the same content.
 
-    Content equality is decided without gathering any copy in one place: each
-    copy's distinct (line_no, line) pairs are counted, and the pairs that the
-    first copy shares with each later copy are counted by an equi-join.
+    Only the text of files with several copies is compared.  The copies agree
+    when each of their numbered lines is in all of them.
     """
     lines = tables.dump_lines(spark, tables_dir)
-    pairs = lines.select("file_name", "landed_at", "line_no", "line").distinct()
-    copies = pairs.groupBy("file_name", "landed_at").agg(F.count(F.lit(1)).alias("_n"))
-    # Files with zero-line copies do not occur: every copy has at least one row.
-    per_file = (copies.groupBy("file_name")
-                .agg(F.count(F.lit(1)).alias("copies"), F.min("landed_at").alias("first_landed_at"),
-                     F.max("landed_at").alias("last_landed_at"))
-                .where(F.col("copies") >= 2))
-    first = per_file.select("file_name", F.col("first_landed_at").alias("landed_at"))
-    first_pairs = pairs.join(first, ["file_name", "landed_at"], "left_semi").drop("landed_at")
-    first_n = copies.join(first, ["file_name", "landed_at"], "left_semi").select(
-        "file_name", F.col("_n").alias("_first_n"))
-    later = (pairs.join(per_file.select("file_name", "first_landed_at"), "file_name")
-             .where(F.col("landed_at") != F.col("first_landed_at")).drop("first_landed_at"))
-    shared = (later.join(first_pairs, ["file_name", "line_no", "line"], "inner")
-              .groupBy("file_name", "landed_at").agg(F.count(F.lit(1)).alias("_shared")))
-    judged = (copies.join(per_file.select("file_name", "first_landed_at"), "file_name")
-              .where(F.col("landed_at") != F.col("first_landed_at"))
-              .join(first_n, "file_name")
-              .join(shared, ["file_name", "landed_at"], "left")
-              .withColumn("_same", (F.col("_n") == F.col("_first_n"))
-                          & (F.coalesce(F.col("_shared"), F.lit(0)) == F.col("_n")))
-              .groupBy("file_name").agg(F.bool_and("_same").alias("same_content")))
-    return (per_file.join(judged, "file_name")
-            .select("file_name", "copies", "first_landed_at", "last_landed_at", "same_content"))
+    files = (lines.select("file_name", "landed_at").distinct().groupBy("file_name")
+             .agg(F.count(F.lit(1)).alias("copies"), F.min("landed_at").alias("first_landed_at"),
+                  F.max("landed_at").alias("last_landed_at"))
+             .where(F.col("copies") >= 2))
+    held = (lines.join(files.select("file_name"), "file_name", "left_semi")
+            .select("file_name", "line_no", "line", "landed_at").distinct()
+            .groupBy("file_name", "line_no", "line").agg(F.count(F.lit(1)).alias("_in")))
+    fewest = held.groupBy("file_name").agg(F.min("_in").alias("_in"))
+    return (files.join(fewest, "file_name")
+            .select("file_name", "copies", "first_landed_at", "last_landed_at",
+                    (F.col("_in") == F.col("copies")).alias("same_content")))
 
 
 def late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,11 +79,12 @@ def late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def out_of_range_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid rows with negative views or a size beyond a 32-bit integer column."""
-    rows = valid_rows(distinct_lines(tables.dump_lines(spark, tables_dir)))
+    rows = valid_rows(tables.dump_lines(spark, tables_dir))
     reason = (F.when(F.col("views") < 0, "negative_views")
               .when(F.col("size") > 2147483647, "size_above_32_bit"))
-    return (rows.withColumn("reason", reason).where(F.col("reason").isNotNull())
-            .select("file_name", "landed_at", "line_no", "project", "symbol", "views", "size", "reason"))
+    odd = rows.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return distinct_lines(odd).select("file_name", "landed_at", "line_no", "project", "symbol", "views", "size",
+                                      "reason")
 
 
 def project_traffic_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

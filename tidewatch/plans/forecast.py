@@ -18,8 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.functions.hours import utc_wall_clock
-from tidewatch.operators.series import sentiment
+from tidewatch.operators.series import sentiment, span
 from tidewatch.plans.companies import dense_company_hourly
+from tidewatch.session import new_run_dir
+from tidewatch.sinks.tables import write_table
 from tidewatch.sources import tables
 
 
@@ -74,8 +76,9 @@ def forecast_series(dense: DataFrame, lo, hi, holdout_hours: int = 24) -> DataFr
 
 def views_trend_forecast(spark: SparkSession, tables_dir: str, holdout_hours: int = 24) -> DataFrame:
     """Per company: next-hour forecast, expected sentiment, and held-out error against persistence."""
-    from tidewatch.plans.base import file_hour_span
-    lines = tables.dump_lines(spark, tables_dir)
-    lo, hi = file_hour_span(lines)
-    dense = dense_company_hourly(lines, tables.tracked_keywords(spark, tables_dir))
+    series = new_run_dir(spark, "hourly_series")
+    write_table(dense_company_hourly(tables.dump_lines(spark, tables_dir), tables.tracked_keywords(spark, tables_dir)),
+                series)
+    dense = spark.read.parquet(series)
+    lo, hi = span(dense, "hour_ts")
     return forecast_series(dense, lo, hi, holdout_hours)

@@ -69,7 +69,7 @@ def filter_disagreement_report(spark: SparkSession, tables_dir: str) -> DataFram
 def exact_title_rows(lines: DataFrame, keywords: DataFrame) -> DataFrame:
     """Valid rows whose title equals a keyword exactly (case-sensitive)."""
     names = keywords.select(F.col("keyword").alias("symbol")).distinct()
-    return valid_rows(lines).join(F.broadcast(names), "symbol", "left_semi")
+    return valid_rows(lines).join(names, "symbol", "left_semi")
 
 
 def exact_title_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def company_page_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per exact company page and hour: views against the page's previous hour with views."""
     lines, keywords = _inputs(spark, tables_dir)
     names = keywords.select(F.col("keyword").alias("symbol")).distinct()
-    rows = base_rows(lines, lambda r: r.join(F.broadcast(names), "symbol", "left_semi"))
+    rows = base_rows(lines, lambda r: r.join(names, "symbol", "left_semi"))
     hourly = (rows.select("file_name", "hour_ts", "project", "symbol", "views", "size").distinct()
               .groupBy("symbol", "hour_ts").agg(F.sum("views").alias("views")))
     w = Window.partitionBy("symbol").orderBy("hour_ts")
@@ -94,8 +94,7 @@ def company_page_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _tracked_title_hours(lines: DataFrame, keywords: DataFrame) -> DataFrame:
     """Distinct (symbol, hour_ts) of tracked titles over all copies and lines."""
-    rows = valid_rows(lines).where(F.col("symbol").isNotNull()).select("symbol", "hour_ts").distinct()
-    return _matcher(keywords).matching(rows)
+    return _matcher(keywords).matching(valid_rows(lines)).select("symbol", "hour_ts").distinct()
 
 
 def title_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,59 +14,57 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.hours import hour_of_file
-from tidewatch.functions.numbers import INTEGER_TEXT
 
 BLANK, VALID, FIELD_COUNT, BAD_NUMBER = "blank", "valid", "field_count", "bad_number"
 
 
-def _field(parts: Column, i: int) -> Column:
-    return F.get(parts, i)
+# Four fields, the last two of them integers.
+VALID_LINE = r"^[^ ]* [^ ]* -?[0-9]+ -?[0-9]+\z"
+# The same with at most 18 digits a number, which always fit 64 bits.
+SHORT_VALID_LINE = r"^[^ ]* [^ ]* -?[0-9]{1,18} -?[0-9]{1,18}\z"
+FOUR_FIELDS = r"^[^ ]* [^ ]* [^ ]* [^ ]*\z"
 
 
-def _status(line: Column, parts: Column) -> Column:
-    views_txt, size_txt = _field(parts, 2), _field(parts, 3)
-    numbers_ok = (views_txt.rlike(INTEGER_TEXT) & views_txt.try_cast("bigint").isNotNull()
-                  & size_txt.rlike(INTEGER_TEXT) & size_txt.try_cast("bigint").isNotNull())
-    return (F.when(line == "", F.lit(BLANK))
-            .when(F.size(parts) != 4, F.lit(FIELD_COUNT))
-            .when(~numbers_ok, F.lit(BAD_NUMBER))
-            .otherwise(F.lit(VALID)))
+def is_valid_line(line: Column) -> Column:
+    """Whether a line has four fields and two 64-bit integers.
+
+    One pattern settles nearly every line; only lines with longer numbers are
+    cut up to see whether the numbers fit.
+    """
+    parts = F.split(line, " ", -1)
+    fits = F.get(parts, 2).try_cast("bigint").isNotNull() & F.get(parts, 3).try_cast("bigint").isNotNull()
+    return line.rlike(SHORT_VALID_LINE) | (line.rlike(VALID_LINE) & fits)
 
 
-def line_status(line: Column | str = "line") -> Column:
-    """``blank``, ``field_count``, ``bad_number`` or ``valid`` for a dump line."""
-    c = F.col(line) if isinstance(line, str) else line
-    return _status(c, F.split(c, " ", -1))
+def _fields(valid: Column | None = None) -> list[Column]:
+    """The typed fields of the split line ``_parts``, filled where ``valid``."""
+    parts = F.col("_parts")
+    fields = {"project": F.nullif(F.get(parts, 0), F.lit("")), "symbol": F.nullif(F.get(parts, 1), F.lit("")),
+              "views": F.get(parts, 2).try_cast("bigint"), "size": F.get(parts, 3).try_cast("bigint")}
+    return [(c if valid is None else F.when(valid, c)).alias(name) for name, c in fields.items()]
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``status``, ``project``, ``symbol``, ``views``, ``size`` to dump lines.
 
-    The fields are filled on valid lines only.  The line is split once, in its
-    own projection; everything else is column expressions that fuse with the
-    scan in one code-generated stage.
+    The fields are filled on valid lines only.
     """
-    split = lines.withColumn("_parts", F.split(F.col("line"), " ", -1))
-    parts = F.col("_parts")
-    staged = split.withColumn("status", _status(F.col("line"), parts))
-    valid = F.col("status") == VALID
-    return (staged.select(
-        *[F.col(c) for c in lines.columns], "status",
-        F.when(valid, F.nullif(_field(parts, 0), F.lit(""))).alias("project"),
-        F.when(valid, F.nullif(_field(parts, 1), F.lit(""))).alias("symbol"),
-        F.when(valid, _field(parts, 2).try_cast("bigint")).alias("views"),
-        F.when(valid, _field(parts, 3).try_cast("bigint")).alias("size")))
+    line = F.col("line")
+    status = (F.when(line == "", BLANK).when(is_valid_line(line), VALID)
+              .when(line.rlike(FOUR_FIELDS), BAD_NUMBER).otherwise(FIELD_COUNT))
+    staged = lines.withColumn("status", status).withColumn("_parts", F.split(line, " ", -1))
+    return staged.select(*lines.columns, "status", *_fields(F.col("status") == VALID))
 
 
 def valid_rows(lines: DataFrame) -> DataFrame:
     """Valid dump rows with their origin and hour.
 
     Columns: file_name, landed_at, line_no, hour_ts, project, symbol, views, size.
+    Lines are filtered whole and only the valid ones are split.
     """
-    return (parse_lines(lines)
-            .where(F.col("status") == VALID)
-            .select("file_name", "landed_at", "line_no", hour_of_file("file_name").alias("hour_ts"),
-                    "project", "symbol", "views", "size"))
+    return (lines.where(is_valid_line(F.col("line")))
+            .withColumn("_parts", F.split("line", " ", -1))
+            .select("file_name", "landed_at", "line_no", hour_of_file("file_name").alias("hour_ts"), *_fields()))
 
 
 def first_landed_copies(lines: DataFrame) -> DataFrame:
