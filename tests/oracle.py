@@ -9,13 +9,15 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["dump_lines", "hour_requests", "landed_files", "tracked_keywords", "staged_lines", "fact_rows"]
+TABLES = ["dump_lines", "hour_requests", "landed_files", "tracked_keywords", "staged_lines", "fact_rows", "events"]
 
 
 def run_sql(sql: str, tables_dir: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
+        if not os.path.exists(os.path.join(tables_dir, f"{name}.parquet")):
+            continue
         path = os.path.join(tables_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).df()

@@ -80,7 +80,8 @@ def test_keyword_pairs_and_flags_equal_python(spark, odd_dir):
     stored = [(r["slot"], r["keyword"]) for r in tables.tracked_keywords(spark, odd_dir).collect()]
     words = stored + [("up", stored[0][1].upper())] + [(f"x{i}", f"no such title {i}") for i in range(400)]
     matcher = KeywordMatcher(spark.createDataFrame(words, "slot string, keyword string"))
-    want = {(t, slot) for t in symbols if t is not None for slot, w in words if simple_fold(w) in simple_fold(t)}
+    folded = [(slot, simple_fold(w)) for slot, w in words]
+    want = {(t, slot) for t in symbols if t is not None for title in [simple_fold(t)] for slot, w in folded if w in title}
     got = [(r["symbol"], r["slot"]) for r in matcher.attach(titles).collect()]
     assert len(got) == len(set(got)) and set(got) == want and want
     flags = {r["symbol"]: r["tracked"] for r in matcher.flag(titles).collect()}

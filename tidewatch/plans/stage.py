@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewatch.functions.hours import hour_of_file, stage_file_name, utc_format, utc_hour
+from tidewatch.functions.hours import hour_of_file, hour_of_stage_name, stage_file_name, utc_format, utc_hour
 from tidewatch.functions.rowid import content_id
 from tidewatch.operators.loading import tracked_rows
 from tidewatch.plans.base import base_rows
 from tidewatch.plans.ingest import working_fact_table
+from tidewatch.plans.requests import landed_hours
 from tidewatch.operators.keywords import KeywordMatcher
 from tidewatch.schemas import FACT_COLUMNS
 from tidewatch.session import new_run_dir, path_exists
@@ -82,6 +83,38 @@ def staged_file_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read()
 
 
+def orphan_files(staged_lines: DataFrame, landed: DataFrame) -> DataFrame:
+    """Staged files whose hour has no dump (``no_dump``) and dumped hours without a staged file (``no_stage``)."""
+    files = (staged_lines.select("stage_file").distinct()
+             .withColumn("hour_ts", hour_of_stage_name(stage_name("stage_file"))))
+    dumps = landed_hours(landed)
+    no_dump = files.join(dumps, "hour_ts", "left_anti").withColumn("issue", F.lit("no_dump"))
+    no_stage = (dumps.join(files, "hour_ts", "left_anti").withColumn("issue", F.lit("no_stage"))
+                .withColumn("stage_file", F.lit(None).cast("string")))
+    return no_dump.unionByName(no_stage).select("issue", "hour_ts", "stage_file")
+
+
+def stage_orphan_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reconcile the stage with raw storage."""
+    return orphan_files(tables.staged_lines(spark, tables_dir), tables.landed_files(spark, tables_dir))
+
+
+STAGE_ORPHAN_FILES_SQL = """
+WITH files AS (
+  SELECT stage_file, try_strptime(CASE WHEN regexp_full_match(
+           name, 'staging_symbols_[0-9]{4}_[0-9]{2}_[0-9]{2}_[0-9]{2}\\.csv') THEN substr(name, 17, 13) END,
+         '%Y_%m_%d_%H') AS hour_ts
+  FROM (SELECT DISTINCT stage_file, regexp_extract(stage_file, '[^/]*$') AS name FROM staged_lines)),
+dumps AS (
+  SELECT DISTINCT try_strptime(substr(file_name, 11, 11), '%Y%m%d-%H') AS hour_ts FROM landed_files
+  WHERE length > 0 AND regexp_full_match(file_name, 'pageviews-[0-9]{8}-[0-9]{2}0000\\.(gz|csv)'))
+SELECT 'no_dump' AS issue, hour_ts, stage_file FROM files f
+WHERE NOT EXISTS (SELECT 1 FROM dumps d WHERE d.hour_ts = f.hour_ts)
+UNION ALL
+SELECT 'no_stage', hour_ts, NULL FROM dumps d
+WHERE hour_ts IS NOT NULL AND NOT EXISTS (SELECT 1 FROM files f WHERE d.hour_ts = f.hour_ts)"""
+
+
 # -- publishing -----------------------------------------------------------------------------
 
 STAGED_CSV_SCHEMA = T.StructType(
