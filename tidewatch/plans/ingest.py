@@ -22,7 +22,7 @@ from tidewatch.plans.requests import REQUEST_HOURS_SQL, invalid_requests, valid_
 from tidewatch.plans.reports import rank_tracked_titles
 from tidewatch.schemas import FACT_COLUMNS
 from tidewatch.session import new_run_dir
-from tidewatch.sinks.tables import FactTable
+from tidewatch.sinks.tables import FactTable, write_table
 from tidewatch.sources import tables
 from tidewatch.sources.dumps import keep_first_copy
 
@@ -155,7 +155,7 @@ def ordered_hourly_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     table, run_dir = working_fact_table(spark, tables_dir, "ordered_hourly_replay")
     rows = keep_first_copy(tracked_rows(lines, keywords), lines.select("file_name", "landed_at"))
     staged = f"{run_dir}/tracked"
-    rows.select("hour_ts", "file_name", *FACT_COLUMNS).write.partitionBy("file_name").parquet(staged)
+    write_table(rows.select("hour_ts", "file_name", *FACT_COLUMNS), staged, partition_by=["file_name"])
     files = (lines.select("file_name").distinct()
              .withColumn("hour_ts", hour_of_file("file_name"))
              .orderBy(F.col("hour_ts").asc_nulls_last(), "file_name").collect())

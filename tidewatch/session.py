@@ -34,11 +34,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs write their tables, quarantines and stream checkpoints below it.  A
     session without that setting (a local session in tests) gets a folder
-    under the SQL warehouse directory, registered as its checkpoint directory.
+    under the SQL warehouse directory, registered as its checkpoint directory;
+    on a cluster that folder might be local to each machine, so there it is an error.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tidewatch"
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -76,6 +79,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+def make_dir(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it, unless they exist."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
 def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     """Atomic rename within one file system (used to swap in rewritten tables)."""
     jvm = spark.sparkContext._jvm

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +17,22 @@ RETIRED = ".__old"
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # Brings each value's rows together, so that it has few files.
+        df = df.hint("rebalance", *partition_by)
+    writer = df.write.mode(mode).partitionBy(*partition_by or [])
     writer.parquet(path)
 
 
+def write_once(spark: SparkSession, path: str, rows: Callable[[], DataFrame]) -> DataFrame:
+    """The table at ``path``; unless it is there, ``rows()`` is written beside it and renamed when complete."""
+    if not path_exists(spark, path):
+        written = f"{path}.__new-{uuid.uuid4().hex[:12]}"
+        write_table(rows(), written)
+        move(spark, written, path)
+    return spark.read.parquet(path)
+
+
 def replace_table(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` completely beside ``path``, then swap it in.
 
