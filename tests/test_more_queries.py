@@ -159,3 +159,20 @@ def test_results_do_not_depend_on_partition_count(spark, odd_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert one == seven
+
+
+def test_renamed_pages_in_both_directions(spark):
+    from tidewatch.plans.movers import renamed_pages
+    # Made-up pages: hour 2 has no dump, so hour 3 follows hour 1.
+    hours = {0: ["en Apple_Inc 5 0", " apple 1 0", "en Other 1 0", "de Google 9 0"],
+             1: ["en Apple_Inc 7 0", " apple 2 0", "en Other 1 0", "de Google 8 0"],
+             3: ["en APPLE_INC. 4 0", "en Apple 3 0", " Apple 6 0", "en Other_one 1 0", "en Google 1 0"]}
+    lines = spark.createDataFrame([(f"pageviews-20251210-{h:02d}0000.gz", None, i, t) for h, texts in hours.items()
+                                   for i, t in enumerate(texts)],
+                                  "file_name string, landed_at timestamp, line_no long, line string")
+    lines = lines.withColumn("landed_at", F.lit("2025-12-11 00:00:00").cast("timestamp"))
+    keywords = spark.createDataFrame([("1", "Apple"), ("2", "Google")], "slot string, keyword string")
+    got = {(r["project"], r["old_symbol"], r["new_symbol"], r["old_views"], r["new_views"])
+           for r in renamed_pages(lines, keywords).collect()}
+    assert got == {("en", "Apple_Inc", "APPLE_INC.", 7, 4), ("en", "Apple_Inc", "Apple", 7, 3),
+                   (None, "apple", "Apple", 2, 6)}
