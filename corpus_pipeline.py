@@ -22,10 +22,14 @@ def row_key(seed: int = 0) -> Column:
 
 
 def pick(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Documents whose ``row_key`` is in ``chosen`` (one row per key), each once, with the columns of ``chosen``."""
-    once = Window.partitionBy("_key").orderBy("_key")
-    return (docs.withColumn("_key", row_key()).join(chosen, "_key")
-            .withColumn("_copy", F.row_number().over(once)).where("_copy = 1").drop("_key", "_copy"))
+    """Documents whose ``row_key`` is the ``key`` of a row in ``chosen`` (one row per key), each once.
+
+    Returns the document as one column ``doc``, so that none of its columns can
+    clash with those of ``chosen``, which follow.
+    """
+    once = Window.partitionBy("key").orderBy("key")
+    return (docs.select(row_key().alias("key"), F.struct("*").alias("doc")).join(chosen, "key")
+            .withColumn("copy", F.row_number().over(once)).where("copy = 1").drop("copy"))
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,14 +45,14 @@ def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     rows = docs.select("text", F.struct(
         F.col("doc_id").isNull().alias("no_id"), "doc_id", row_key().alias("key")).alias("id"))
     kept = exact_dedup.exact_duplicates(rows, "id").where("kept")
-    return pick(docs, kept.select(F.col("id.key").alias("_key")).distinct())
+    return pick(docs, kept.select("id.key").distinct()).select("doc.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group linked by three quarters of their five-word shingles."""
     share_package(spark)
     groups = jaccard_join.similar_documents(docs.select("text", row_key().alias("key")), "key")
-    return pick(docs, groups.where("key = component").select(F.col("key").alias("_key")).distinct())
+    return pick(docs, groups.where("key = component").select("key").distinct()).select("doc.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,18 +60,19 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A document without words adds nothing to the mixture and is left out.
     """
-    sized = docs.select("source", row_key().alias("_key"), mixing.count_words("text").alias("size"))
-    taken = (mixing.mix_sources(sized, [5, 2, 1], 1.5, "_key").where("taken > 0")
-             .groupBy("_key").agg(F.sum("taken").alias("_taken"), F.max("size").alias("_size")))
-    copies = F.sequence(F.lit(0), F.ceil(F.col("_taken") / F.col("_size")).cast("int") - 1)
-    words = F.least(F.col("_size"), F.col("_taken") - F.col("_epoch") * F.col("_size")).cast("int")
-    start = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1), F.col("_words")), " ")
-    cut = F.col("_words") < F.col("_size")
-    rows = pick(docs, taken).withColumn("_epoch", F.explode(copies)).withColumn("_words", words)
-    rows = rows.withColumn("text", F.when(cut, start).otherwise(F.col("text")))
-    if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.when(cut, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return rows.select(*docs.columns)
+    sized = docs.select("source", row_key().alias("key"), mixing.count_words("text").alias("size"))
+    taken = (mixing.mix_sources(sized, [5, 2, 1], 1.5, "key").where("taken > 0")
+             .groupBy("key").agg(F.sum("taken").alias("taken"), F.max("size").alias("size")))
+    copies = F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int") - 1)
+    words = F.least(F.col("size"), F.col("taken") - F.col("epoch") * F.col("size")).cast("int")
+    all_words = F.regexp_extract_all("doc.text", F.lit(WORD), F.lit(0))
+    start = F.array_join(F.slice(all_words, F.lit(1), F.col("words")), " ")
+    cut = F.col("words") < F.col("size")
+    rows = pick(docs, taken).withColumn("epoch", F.explode(copies)).withColumn("words", words)
+    rows = rows.withColumn("text", F.when(cut, start).otherwise(F.col("doc.text")))
+    changed = {"text": F.col("text"), "n_chars": F.when(cut, F.length("text")).otherwise(F.col("doc.n_chars"))}
+    return rows.select(*[changed.get(name, F.col("doc")[name]).cast(docs.schema[name].dataType).alias(name)
+                         for name in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -84,15 +84,17 @@ def format_chats(records: DataFrame, record: str = "record", layouts: tuple[Layo
     The formatted conversation is the concatenation of the segments' ``text``;
     ``loss`` marks the segments a model is trained on, which are the assistant
     texts.  A record that is null, not JSON or of an unknown layout has null
-    segments.  Null texts and roles are empty.
+    segments.  Null texts and roles are empty.  The other columns stay as they
+    are, but for any that are named like the two added ones: those are replaced.
     """
-    parsed = records.withColumn("_record", F.try_parse_json(record))
-    parsed = parsed.withColumn("fingerprint", F.xxhash64(record_shape(F.col("_record"))))
-    parsed = parsed.withColumn("fingerprint", F.when(F.col("_record").isNotNull(), F.col("fingerprint")))
+    others = [name for name in records.columns if name not in ("fingerprint", "segments")]
+    parsed = records.select(F.struct("*").alias("row"), F.try_parse_json(record).alias("record"))
+    parsed = parsed.withColumn("fingerprint", F.when(
+        F.col("record").isNotNull(), F.xxhash64(record_shape(F.col("record")))))
     turns = F.lit(None).cast(TURNS)
     for layout in layouts:
         turns = F.when(F.col("fingerprint") == F.xxhash64(F.lit(layout.shape())),
-                       layout.read(F.col("_record"))).otherwise(turns)
+                       layout.read(F.col("record"))).otherwise(turns)
 
     def segments(turn: Column) -> Column:
         head = F.concat(F.lit(START), escape(turn["role"]), F.lit(SEPARATOR))
@@ -100,8 +102,9 @@ def format_chats(records: DataFrame, record: str = "record", layouts: tuple[Layo
                        F.struct(escape(turn["text"]).alias("text"), (turn["role"] == "assistant").alias("loss")),
                        F.struct(F.lit(END).alias("text"), F.lit(False).alias("loss")))
 
-    return (parsed.withColumn("_turns", turns)
-            .withColumn("segments", F.flatten(F.transform("_turns", segments))).drop("_record", "_turns"))
+    return parsed.withColumn("turns", turns).select(
+        *[F.col("row")[name].alias(name) for name in others], "fingerprint",
+        F.flatten(F.transform("turns", segments)).alias("segments"))
 
 
 def formatted_text(segments: Column) -> Column:
