@@ -148,25 +148,26 @@ def ordered_hourly_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Each file's tracked rows (first-landed copy, lines once) are merged without
     collapsing repeated ids inside the file, so a file holding an id twice adds
-    it twice; ids appended by an earlier file are skipped by later ones.
+    it twice; ids appended by an earlier file are skipped by later ones.  The
+    ids stored before the replay are compared once, for all files together, so
+    each merge reads only what the replay itself has appended.
     """
     lines = tables.dump_lines(spark, tables_dir)
-    keywords = tables.tracked_keywords(spark, tables_dir)
     table, run_dir = working_fact_table(spark, tables_dir, "ordered_hourly_replay")
-    rows = keep_first_copy(tracked_rows(lines, keywords), lines.select("file_name", "landed_at"))
-    staged = f"{run_dir}/tracked"
-    write_table(rows.select("hour_ts", "file_name", *FACT_COLUMNS), staged, partition_by=["file_name"])
-    files = (lines.select("file_name").distinct()
-             .withColumn("hour_ts", hour_of_file("file_name"))
-             .orderBy(F.col("hour_ts").asc_nulls_last(), "file_name").collect())
-    staged_rows = spark.read.parquet(staged)
-    # Files without tracked rows merge nothing; their (empty) merges are skipped.
-    with_rows = {r["file_name"] for r in staged_rows.select("file_name").distinct().collect()}
-    for f in files:
-        if f["file_name"] not in with_rows:
-            continue
-        batch = staged_rows.where(F.col("file_name") == f["file_name"]).select(*FACT_COLUMNS)
-        table.insert_new(batch, stage=False)
+    rows = keep_first_copy(tracked_rows(lines, tables.tracked_keywords(spark, tables_dir)),
+                           lines.select("file_name", "landed_at")).select("hour_ts", *FACT_COLUMNS, "file_name")
+    write_table(rows, f"{run_dir}/tracked")
+    tracked = spark.read.schema(rows.schema).parquet(f"{run_dir}/tracked")
+    write_table(table.new_rows(tracked), f"{run_dir}/unseen", partition_by=["file_name"])
+    unseen = spark.read.schema(rows.schema).parquet(f"{run_dir}/unseen")
+    appended = FactTable(spark, f"{run_dir}/appended")
+    appended.create_if_absent()
+    # Files without unseen rows merge nothing.
+    files = unseen.select("hour_ts", "file_name").distinct().orderBy(F.col("hour_ts").asc_nulls_last(), "file_name")
+    for file in files.collect():
+        batch = unseen.where(F.col("file_name") == file["file_name"]).select(*FACT_COLUMNS)
+        appended.insert_new(batch, stage=False)
+    table.append(appended.read())
     return table.read()
 
 
