@@ -96,7 +96,7 @@ def test_null_id_is_rejected(spark, tmp_path):
 
 def test_ordered_replay_equals_brute_force(spark, small_dir):
     import pandas as pd
-    from tests.oracle import run_sql
+    from tests.oracle import assert_same_rows, run_sql
     got = ingest.ordered_hourly_replay(spark, small_dir).toPandas()
     base = run_sql("WITH " + ingest.PARSED_LINES_SQL + r""",
 first_copy AS (SELECT file_name, min(landed_at) AS landed_at FROM dump_lines GROUP BY file_name),
@@ -114,5 +114,5 @@ WHERE symbol IS NOT NULL AND EXISTS (SELECT 1 FROM tracked_keywords k
         rows.append(new.drop(columns=["hour_ts"]))
         stored |= set(new["unique_id"])
     want = pd.concat(rows, ignore_index=True)
-    assert len(got) == len(want)
-    assert sorted(got["unique_id"]) == sorted(want["unique_id"])
+    assert len(want) > len(fact)
+    assert_same_rows(got, want)

@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from tests.oracle import run_sql
-from tidewatch.plans import approx, config, forecast, ingest, requests, rewrite, stage
+from tidewatch.plans import approx, config, forecast, ingest, requests, rewrite
 from tidewatch.plans.base import BASE_ROWS_SQL, PARSED_LINES_SQL
 from tidewatch.plans.reports import rank_tracked_titles
 from tidewatch.sources import tables
@@ -120,14 +120,6 @@ def test_keyword_change_reingest_adds_only_new_keyword_rows(spark, small_dir):
     assert not (set(got["unique_id"]) & stored)
 
 
-def test_stage_and_merge_appends_only_new_ids(spark, small_dir):
-    got = stage.stage_and_merge_run(spark, small_dir).toPandas()
-    fact = tables.fact_rows(spark, small_dir).toPandas()
-    new = got[~got["unique_id"].isin(set(fact["unique_id"]))]
-    assert len(got) == len(fact) + len(new)
-    assert new["unique_id"].is_unique
-
-
 def test_ranking_reads_two_columns_and_runs_in_the_jvm(spark, small_dir):
     plan = rank_tracked_titles(tables.fact_rows(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<symbol:string,views:bigint>" in plan

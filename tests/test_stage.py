@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 
 import pandas as pd
 from pyspark.sql import functions as F
 
-from tests.oracle import run_sql
+from tests.oracle import assert_same_rows, run_sql
 from tidewatch.plans import stage
+from tidewatch.plans.base import BASE_ROWS_SQL
 from tidewatch.sources import tables
 from tidewatch.sources.staged import csv_fields, parse_staged
 
@@ -51,15 +53,43 @@ def test_staged_quarantine_reasons(spark, tmp_path):
     assert got[2]["views"] == 5 and got[6]["views"] is None and got[6]["size"] == 3000000000
 
 
+def staged_rows(tables_dir: str) -> list[tuple]:
+    """(stage_file, line_no, the six fields) of every line that can be loaded, read with Python's csv module."""
+    lines = run_sql("SELECT DISTINCT stage_file, line_no, line FROM staged_lines WHERE line_no > 1", tables_dir)
+    rows = []
+    for file, number, line in lines.itertuples(index=False, name=None):
+        fields = [f or None for f in next(csv.reader([line]))]
+        if len(fields) == 6 and fields[0] and all(f is None or re.fullmatch(r"-?\d+(\.0+)?", f) for f in fields[4:]):
+            rows.append((file, number, *fields[:4], *[f and int(f.split(".")[0]) for f in fields[4:]]))
+    return rows
+
+
+def with_new_rows(tables_dir: str, rows: list[tuple]) -> pd.DataFrame:
+    """The stored rows and the first of ``rows`` for every id that is not among them."""
+    fact = run_sql("SELECT * FROM fact_rows", tables_dir).astype(object)
+    stored, new = set(fact["unique_id"]), {}
+    for row in rows:
+        if row[0] not in stored:
+            new.setdefault(row[0], row)
+    assert new
+    return pd.concat([fact, pd.DataFrame(list(new.values()), columns=fact.columns, dtype=object)])
+
+
 def test_staged_file_load_against_brute_force(spark, odd_dir):
-    got = stage.staged_file_load(spark, odd_dir).toPandas()
-    parsed = parse_staged(tables.staged_lines(spark, odd_dir)).where(F.col("reason").isNull()).toPandas()
-    parsed = parsed.sort_values(["unique_id", "source_file_name", "stage_file", "line_no"],
-                                na_position="last").drop_duplicates("unique_id")
-    fact = run_sql("SELECT * FROM fact_rows", odd_dir)
-    new = parsed[~parsed["unique_id"].isin(set(fact["unique_id"]))]
-    assert len(got) == len(fact) + len(new)
-    assert sorted(got["unique_id"]) == sorted(list(fact["unique_id"]) + list(new["unique_id"]))
+    rows = sorted(staged_rows(odd_dir), key=lambda r: (r[3] is None, r[3] or "", r[0], r[1]))
+    assert_same_rows(stage.staged_file_load(spark, odd_dir).toPandas(), with_new_rows(odd_dir, [r[2:] for r in rows]))
+
+
+def test_stage_and_merge_against_brute_force(spark, odd_dir):
+    staged = {n[-17:-4] for n in run_sql("SELECT DISTINCT stage_file FROM staged_lines", odd_dir)["stage_file"]}
+    tracked = run_sql("WITH " + BASE_ROWS_SQL + """
+        SELECT sha256(coalesce(project, 'nan') || '|' || symbol || '|' || views || '|' || size) AS unique_id,
+               file_name, project, symbol, views, size, strftime(hour_ts, '%Y_%m_%d_%H') AS hour FROM tracked""", odd_dir)
+    published = [r[:6] for r in tracked.itertuples(index=False, name=None) if r[6] not in staged]
+    assert published and len(published) < len(tracked)
+    rows = sorted([r[2:] for r in staged_rows(odd_dir)] + published,
+                  key=lambda r: (r[1] is None, r[1] or "", isinstance(r[2], str), str(r[2])))
+    assert_same_rows(stage.stage_and_merge_run(spark, odd_dir).toPandas(), with_new_rows(odd_dir, rows))
 
 
 def test_publish_once_never_replaces(spark, small_dir, tmp_path):
