@@ -159,7 +159,10 @@ def publish_once(spark: SparkSession, lines: DataFrame, keywords: DataFrame, sta
 
     Returns (stage_name, data_lines, published_now) for every name present afterwards.
     """
-    existing = existing_stage_names(spark, staged_lines, stage_dir).cache()
+    # Written, as it must still tell what was there before once the new batches are in the stage.
+    before = new_run_dir(spark, "stage_names")
+    write_table(existing_stage_names(spark, staged_lines, stage_dir), before)
+    existing = spark.read.parquet(before)
     batches = hourly_batches(lines, keywords)
     to_publish = batch_names(lines).join(existing.select("stage_name"), "stage_name", "left_anti")
     new_rows = batches.join(to_publish, "stage_name", "left_semi")
