@@ -38,7 +38,7 @@ def present(text: str | None, lengths: tuple[int, ...]) -> np.ndarray:
 
 
 def train(texts: list[str], labels: np.ndarray, prior: float, lengths: tuple[int, ...] = (4, 6),
-          max_features: int = 2048, steps: int = 200, penalty: float = 1e-3) -> ToxicityModel:
+          max_features: int = 2048, steps: int = 400, penalty: float = 1e-4) -> ToxicityModel:
     """Fit the classifier on texts held in memory.
 
     ``prior`` is the share of label 1 in the population the texts were drawn
@@ -56,30 +56,33 @@ def train(texts: list[str], labels: np.ndarray, prior: float, lengths: tuple[int
     score = np.abs(ratio) / np.sqrt(1 / (counts[0] + 0.5) + 1 / (counts[1] + 0.5))
     score[counts.sum(axis=0) < 5] = 0
     chosen = np.argpartition(score, -max_features)[-max_features:]
-    buckets = np.sort(chosen[score[chosen] > 3.5])
+    buckets = np.sort(chosen[score[chosen] > 3])
     active = np.zeros(1 << BITS, bool)
     active[buckets] = True
     scale = ratio[buckets]
-    x = np.zeros((len(texts), len(buckets)), np.float32)
+    x = np.zeros((len(texts), len(buckets) + 1), np.float32)
+    x[:, -1] = 1
     for row, text in enumerate(texts):
         grams = present(text, lengths)
         slot = np.searchsorted(buckets, grams[active[grams]])
-        x[row, slot] = 1
-    x *= scale
-    # Balanced example weights; Nesterov steps on the penalised logistic loss.
+        x[row, slot] = scale[slot]
+    # Balanced example weights; Nesterov steps on the penalised logistic loss, whose
+    # curvature is at most a quarter of the largest eigenvalue, found by power iteration.
     share = np.where(toxic, 0.5 / pos, 0.5 / neg).astype(np.float32)
-    curve = 0.25 * float((share * (x * x).sum(axis=1)).sum()) + penalty
-    w = ahead = np.zeros(len(buckets), np.float32)
-    b = b_ahead = 0.0
+    shrink = np.full(x.shape[1], penalty, np.float32)
+    shrink[-1] = 0
+    curve, direction = 1.0, np.ones(x.shape[1], np.float32)
+    for _ in range(30):
+        direction = x.T @ (share * (x @ (direction / np.linalg.norm(direction))))
+        curve = float(np.linalg.norm(direction))
+    curve = 0.3 * curve + penalty
+    w = ahead = np.zeros(x.shape[1], np.float32)
     for step in range(steps):
-        error = share * (1 / (1 + np.exp(-np.clip(x @ ahead + b_ahead, -30, 30))) - toxic)
-        w_next = ahead - (x.T @ error + penalty * ahead) / curve
-        b_next = b_ahead - float(error.sum()) / 0.25
-        pull = step / (step + 3)
-        ahead, b_ahead = w_next + pull * (w_next - w), b_next + pull * (b_next - b)
-        w, b = w_next, b_next
+        error = share * (1 / (1 + np.exp(-np.clip(x @ ahead, -30, 30))) - toxic)
+        w_next = ahead - (x.T @ error + shrink * ahead) / curve
+        ahead, w = w_next + step / (step + 3) * (w_next - w), w_next
     shift = np.log(max(prior, 1e-6) / max(1 - prior, 1e-6))
-    return ToxicityModel(lengths, buckets, (w * scale).astype(np.float64), float(b + shift))
+    return ToxicityModel(lengths, buckets, (w[:-1] * scale).astype(np.float64), float(w[-1] + shift))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "label", key: str = "doc_id",
