@@ -146,6 +146,32 @@ def test_main_text():
     assert [html_text.main_text(x) for x in (None, "", "<p", "<script>x")] == [""] * 4
 
 
+@pytest.mark.parametrize("start, end", [
+    ("<form id='page' action='/'>", "</form>"), ("<div class='content-sidebar-wrap'>", "</div>"),
+    ("<div class='has-comments'>", "</div>"), ("<main><div class='row with-sidebar'>", "</div></main>"),
+    ("<form><section id='search-page'>", "</section></form>")])
+@pytest.mark.parametrize("element", ["main", "article"])
+def test_layout_around_the_article_is_no_page_part(start, end, element):
+    body = "This is the text of the article and it has more than enough words to be decided on its own, as it should."
+    other = body.replace("article", "other part")
+    article = f"<{element}><h1>A head</h1><p>{body}</p></{element}>"
+    parts = (f"<aside><article><p>{other}</p></article></aside><nav><article><p>{other}</p></article></nav>"
+             f"<div id='comments'><article><p>{other}</p></article><article><p>{other * 9}</p></article></div>"
+             f"<div class='sidebar'><article><p>{other[:80]}</p></article></div><form><p>{other}</p></form>")
+    for page in (f"{start}{article}{parts}{end}", f"{start}{parts}{article}{end}", f"{start}{article}{end}{parts}"):
+        assert html_text.main_text(f"<body><header><p>{other}</p></header>{page}<footer>{other}</footer>") == f"A head {body}"
+
+
+def test_articles_in_page_parts_are_no_main_text():
+    body = "This is the text of the article and it has more than enough words to be decided on its own, as it should."
+    for start, end in (("<section id='comments'>", "</section>"), ("<aside>", "</aside>"), ("<nav>", "</nav>"),
+                       ("<div class='related-posts'>", "</div>"), ("<aside><form>", "</form></aside>")):
+        part = f"{start}<article><p>{body * 3}</p></article>{end}"
+        assert html_text.main_text(part) == ""
+        for name in ("div", "main", "article"):
+            assert html_text.main_text(f"<{name}><h1>A head</h1><p>{body}</p>{part}</{name}>") == f"A head {body}"
+
+
 def test_nearest_neighbours(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(300, 8)).tolist()

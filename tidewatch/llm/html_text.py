@@ -4,6 +4,9 @@ The page is cut into blocks at block-level tags.  The first pass decides blocks
 by link density, length and stop-word density; blocks in menus, footers, forms
 and similar parts are decided against.  The second pass gives short, undecided
 blocks the label of their nearest decided neighbour.
+
+A form or a container named like a page part can also be layout around the whole
+page.  It is, if it holds the page's main element or its article.
 """
 
 from __future__ import annotations
@@ -34,26 +37,52 @@ MARKUP = re.compile(
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby s "
                    "samp small span strike strong sub sup time tt u var wbr".split())
 UNREAD = frozenset("script style head title noscript template iframe svg math object canvas textarea select".split())
-BOILERPLATE = frozenset("nav footer aside form menu dialog button".split())
-CONTAINERS = frozenset("div section article main header ul ol dl table body td details figure".split()) | BOILERPLATE
+BOILERPLATE = frozenset("nav footer aside menu dialog button".split())
+CONTAINERS = frozenset("div section article main header ul ol dl table body td details figure form".split()) | BOILERPLATE
 ROLES = re.compile(r"""(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 PARTS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|popup|modal|alert|"
     r"sidebar|side|menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|comments?|disqus|replies|share|sharing|"
     r"social|related|recommended|newsletter|subscribe|signup|login|search|widget|complementary|contentinfo)"
     r"(?:$|[\s_-])", re.I)
+# Parts whose entries are often article elements of their own.
+LISTS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies|related|recommended)(?:$|[\s_-])", re.I)
 SPACE = re.compile(r"\s")
 
 SHORT, LONG = 70, 200
 MAX_LINKS, MIN_STOP_WORDS = 0.4, 0.15
 
 
+@dataclass(eq=False)
+class Part:
+    """The page, an article or main element, or a wrapper: a form or a container named like a page part.
+
+    ``article`` numbers the article or main element around its blocks (0: none).
+    """
+
+    outer: Part | None = None
+    article: int = 0
+    in_article: bool = False
+    is_wrapper: bool = False
+    is_list: bool = False
+    is_entry: bool = False
+    mains: int = 0
+    has_heading: bool = False
+    main_text: int = 0
+    length: int = 0
+    longest_entry: int = 0
+    inner: list[Part] = field(default_factory=list)
+    is_layout: bool = False
+    shown: bool = False
+
+
 @dataclass
 class Block:
     """Text pieces between two block-level tags, and where they stand."""
 
     boilerplate: bool
     article: int
+    part: Part
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -67,10 +96,12 @@ def blocks(html: str) -> list[Block]:
     ``article`` numbers the article or main element around a block (0: none).
     """
     found: list[Block] = []
-    open_parts: list[tuple[str, bool, int]] = []
+    parts = [Part()]
+    open_parts: list[tuple[str, bool, Part]] = [("", False, parts[0])]
     articles = links = position = 0
+    headed = False
     skipped, depth = "", 0
-    current = Block(False, 0)
+    current = Block(False, 0, parts[0])
 
     def add(text: str) -> None:
         if text and not skipped:
@@ -114,26 +145,89 @@ def blocks(html: str) -> list[Block]:
             continue
         if name in CONTAINERS:
             if closing:
-                for at in range(len(open_parts) - 1, -1, -1):
+                for at in range(len(open_parts) - 1, 0, -1):
                     if open_parts[at][0] == name:
                         del open_parts[at:]
                         break
             else:
-                _, boilerplate, article = open_parts[-1] if open_parts else ("", False, 0)
+                _, boilerplate, part = open_parts[-1]
                 words = " ".join("".join(m) for m in ROLES.findall(tag[3])) if tag[3] else ""
-                if name in ("article", "main") and not boilerplate:
+                if boilerplate:
+                    pass
+                elif name in ("article", "main"):
                     articles += 1
-                    article = article or articles
-                elif name in BOILERPLATE or (name == "header" and not article) or (
-                        name != "body" and PARTS.search(words)):
+                    is_main = name == "main"
+                    # An article within an article is a comment or the like.
+                    part = Part(part, part.article or articles, part.in_article or not is_main,
+                                is_entry=is_main or not part.in_article, mains=int(is_main))
+                    parts.append(part)
+                elif name in BOILERPLATE or (name == "header" and not part.article):
                     boilerplate = True
-                open_parts.append((name, boilerplate, article))
+                elif name == "form" or (name != "body" and PARTS.search(words)):
+                    part = Part(part, part.article, part.in_article, is_wrapper=True, is_list=bool(LISTS.search(words)))
+                    parts.append(part)
+                open_parts.append((name, boilerplate, part))
+        _, boilerplate, part = open_parts[-1]
+        if name == "h1" and not headed:
+            headed = part.has_heading = True
         links = 0
         if current.pieces:
             found.append(current)
-        current = Block(*open_parts[-1][1:]) if open_parts else Block(False, 0)
+        current = Block(boilerplate, part.article, part)
     found.append(current)
-    return [block for block in found if block.text()]
+    found = [block for block in found if block.text()]
+    if any(part.is_wrapper for part in parts):
+        settle_wrappers(found, parts)
+    return found
+
+
+def settle_wrappers(page: list[Block], parts: list[Part]) -> None:
+    """Tell layout from page parts, and mark the blocks in page parts as boilerplate.
+
+    Layout holds all main elements of the page, or an article longer than the
+    main text outside.  Comments and lists of other articles can be longer than
+    the page's own text, so a wrapper named like them must hold an article and
+    the first top heading.
+    """
+    for block in page:
+        label = decide(block)
+        if label is not False:
+            length = len(block.text())
+            block.part.length += length
+            block.part.main_text += length if label else 0
+    for part in reversed(parts[1:]):
+        if part.is_entry:
+            part.longest_entry = max(part.longest_entry, part.length)
+        part.outer.length += part.length
+        part.outer.longest_entry = max(part.outer.longest_entry, part.longest_entry)
+        part.outer.mains += part.mains
+        part.outer.has_heading |= part.has_heading
+        part.outer.inner.append(part)
+
+    def show(part: Part) -> int:
+        """Mark what is not in a page part within ``part``; the length of its main text."""
+        length, waiting = 0, [part]
+        while waiting:
+            part = waiting.pop()
+            part.shown = True
+            length += part.main_text
+            waiting += [p for p in part.inner if p.is_layout or not p.is_wrapper]
+        return length
+
+    wrappers = [part for part in parts if part.is_wrapper and part.longest_entry]
+    for part in wrappers:
+        part.is_layout = 0 < part.mains == parts[0].mains or (part.is_list and part.has_heading)
+    outside = show(parts[0])
+    for part in sorted(wrappers, key=lambda p: -p.longest_entry):
+        if not part.is_layout and not part.is_list and part.longest_entry > outside:
+            part.is_layout = True
+            outside += show(part) if part.outer.shown else 0
+    for part in parts[1:]:
+        if not part.shown and not part.outer.shown:
+            part.article = part.outer.article
+    for block in page:
+        if not block.part.shown:
+            block.boilerplate, block.article = True, block.part.article
 
 
 def decide(block: Block) -> bool | None:
