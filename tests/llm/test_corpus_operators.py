@@ -75,6 +75,17 @@ def test_similar_documents(corpus):
         assert {r["doc_id"]: (r["n_shingles"], r["component"]) for r in got} == {d: (len(sets[d]), root[d]) for d in sets}
 
 
+def test_similar_documents_with_one_key(spark):
+    texts = [" ".join(f"{letter}{i}" for i in range(80)) for letter in "abc"]
+    rows = [(5, texts[0]), (5, texts[1]), (5, texts[1]), (5, texts[2]), (7, f"{texts[0]} end"), (8, f"{texts[1]} end"),
+            (3, f"{texts[2]} end"), (9, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for block_chars in (32_000_000, 500):
+        got = jaccard_join.similar_documents(docs, block_chars=block_chars).collect()
+        assert sorted((r["doc_id"], r["component"]) for r in got) == [
+            (3, 3), (5, 3), (5, 5), (5, 5), (5, 5), (7, 5), (8, 5), (9, 9)]
+
+
 def test_removed_passages(corpus):
     rows, docs = corpus
     words = {doc: WORD.findall(text or "") for doc, text, _ in rows}

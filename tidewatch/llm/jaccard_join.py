@@ -53,7 +53,10 @@ def bands(shingles: np.ndarray) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
-    """Set size, a 128-bit digest of the set, and the band keys of every document."""
+    """Set size, a 128-bit digest of the set, and the band keys of every document.
+
+    ``mark`` is a hash of the text and tells documents with one key apart.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -66,8 +69,9 @@ def signatures(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
             yield batch.assign(size=size, high=high, low=low, bands=pd.Series(keys, batch.index, object))
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInPandas(
-        run, f"key {kind}, size long, high long, low long, bands array<long>")
+    return docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("mark"), F.length(text).alias("chars"),
+                       F.col(text).alias("text")).mapInPandas(
+        run, f"key {kind}, mark long, chars int, size long, high long, low long, bands array<long>")
 
 
 def link_cluster(keys: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -115,24 +119,28 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """Size of each document's shingle set and the smallest key it is linked to.
 
     Two documents are linked when ``100 * intersection >= percent * union``.
-    Returns ``key``, ``n_shingles`` and ``component`` per row.  Documents
-    without words are linked with nothing.  Rows with a null key get a null
-    component.  A cluster with more than ``block_chars`` characters is divided
+    Returns ``key``, ``n_shingles`` and ``component`` per row.  Rows with one key
+    and different texts are documents of their own.  Documents without words are
+    linked with nothing.  Rows with a null key get a null component.  A cluster with more than ``block_chars`` characters is divided
     into blocks, and every pair of blocks is joined in a task of its own.
     """
     table = materialize(signatures(docs, key, text, words), "signatures")
     same = ["high", "low", "size"]
+    # A class is a node of its own, as its smallest key can also be that of another class.
     classes = materialize(table.where("size > 0 and key is not null").groupBy(*same).agg(
-        F.min("key").alias("first"), F.any_value("bands").alias("bands")), "classes")
-    keys = classes.select("first", F.explode("bands").alias("band"))
-    leaders = keys.groupBy("band").agg(F.min("first").alias("a"), F.max("first").alias("b")).where("a < b")
-    near = keys.join(leaders.select("band", "a"), "band").select("a", F.col("first").alias("b")).distinct()
-    clusters = connected_components(near)
+        F.min(F.struct("key", "mark", "chars")).alias("first"), F.any_value("bands").alias("bands"))
+        .select(F.monotonically_increasing_id().alias("node"), "first.*", *same, "bands"), "classes")
+    keys = classes.select("node", F.explode("bands").alias("band"))
+    leaders = keys.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b")
+    near = keys.join(leaders.select("band", "a"), "band").select("a", F.col("node").alias("b")).distinct()
+    clusters = materialize(connected_components(near).join(
+        classes.select("node", "key", "mark", "chars"), "node"), "clusters")
 
     # The clusters grow with the corpus, so they are never broadcast; hashing them spares a sort of the texts.
-    texts = docs.select(F.col(key).alias("node"), F.col(text).alias("text")).join(clusters.hint("shuffle_hash"), "node")
-    weights = (docs.select(F.col(key).alias("node"), F.length(text).alias("chars")).join(clusters, "node")
-               .groupBy("component").agg(F.ceil(F.sum("chars") / F.lit(block_chars)).cast("int").alias("blocks")))
+    texts = (docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("mark"), F.col(text).alias("text"))
+             .join(clusters.drop("chars").hint("shuffle_hash"), ["key", "mark"]))
+    weights = clusters.groupBy("component").agg(
+        F.ceil(F.sum("chars") / F.lit(block_chars)).cast("int").alias("blocks"))
     block, other = F.pmod(F.xxhash64("node"), F.col("blocks")), F.col("other")
     placed = (texts.join(weights, "component").withColumn("block", block.cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -162,10 +170,13 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         if len(members) > 1:
             yield finish()
 
-    kind = docs.schema[key].dataType.simpleString()
     links = (placed.repartition(*place).sortWithinPartitions(*place, "node")
-             .mapInPandas(link, f"a {kind}, b {kind}"))
-    components = connected_components(links).withColumnRenamed("node", "first")
-    return (table.drop("bands").join(classes.drop("bands"), same, "left").join(components, "first", "left")
+             .mapInPandas(link, "a long, b long"))
+    linked = connected_components(links).join(classes.select("node", "key"), "node")
+    smallest = linked.groupBy("component").agg(F.min("key").alias("smallest"))
+    names = (classes.select("node", "key", *same)
+             .join(linked.join(smallest, "component").select("node", "smallest"), "node", "left")
+             .select(*same, F.coalesce("smallest", "key").alias("component")))
+    return (table.select("key", *same).join(names, same, "left")
             .select(F.col("key").alias(key), F.col("size").alias("n_shingles"),
-                    F.when(F.col("key").isNotNull(), F.coalesce("component", "first", "key")).alias("component")))
+                    F.when(F.col("key").isNotNull(), F.coalesce("component", "key")).alias("component")))
