@@ -200,6 +200,21 @@ def test_nearest_neighbours(spark):
     assert got["query_id"].nunique() == 15
 
 
+def test_queries_of_a_leaf_are_ranked_in_blocks(spark):
+    visits = spark.range(2000).select(F.col("id").alias("query"), F.when(F.col("id") < 30, F.array(F.lit(1), F.lit(2)))
+                                      .otherwise(F.array(F.lit(1))).alias("leaves"))
+    asked, blocks = neighbours.query_blocks(visits, 100)
+    assert {r["leaf"]: r["blocks"] for r in blocks.collect()} == {1: 20, 2: 1}
+    got = asked.toPandas()
+    assert sorted(zip(got["leaf"], got["query"], strict=True)) == [(1, q) for q in range(2000)] + [(2, q) for q in range(30)]
+    assert got.groupby(["leaf", "block"]).size().max() < 150
+    rows = [(i, v) for i, v in enumerate(np.random.default_rng(5).normal(size=(200, 8)).tolist())]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    whole, parts = (neighbours.nearest_neighbours(vectors, F.lit(True), leaf_size=50, block_queries=n)
+                    .orderBy("query_id", "rank").drop("score").collect() for n in (4096, 40))
+    assert len(whole) == 1000 and whole == parts
+
+
 def test_classifiers_on_held_out_rows(spark, small_dir):
     held = queries.document_toxicity(spark, small_dir).where("held_out")
     labels = spark.read.parquet(f"{small_dir}/labels.parquet")

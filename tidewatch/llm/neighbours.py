@@ -110,9 +110,25 @@ def usable(vector: str) -> F.Column:
     return F.coalesce(finite & F.exists(vector, lambda v: v != 0), F.lit(False))
 
 
+def query_blocks(visits: DataFrame, block_queries: int) -> tuple[DataFrame, DataFrame]:
+    """Divide the queries that open a leaf into blocks of about ``block_queries``.
+
+    ``visits`` has the array ``leaves`` per ``query``.  Returns a row with
+    ``leaf`` and ``block`` for every opened leaf of a query, and the number of
+    ``blocks`` of every opened leaf.
+    """
+    opened = visits.withColumn("leaf", F.explode("leaves")).drop("leaves")
+    blocks = opened.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_queries)).cast("int").alias("blocks"))
+    # The forest is grown on a bounded sample, which bounds the number of leaves.
+    asked = opened.join(F.broadcast(blocks), "leaf").withColumn(
+        "block", F.pmod(F.xxhash64("query"), "blocks").cast("int")).drop("blocks")
+    return asked, blocks
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: F.Column, k: int = 5, key: str = "vec_id",
                        vector: str = "embedding", trees: int = 4, leaf_size: int = 1024, search_rows: int = 8192,
-                       search_share: float = 1.0, sample_rows: int = 50_000, seed: int = 0) -> DataFrame:
+                       search_share: float = 1.0, sample_rows: int = 50_000, seed: int = 0,
+                       block_queries: int = 4096) -> DataFrame:
     """The ``k`` nearest other rows found for every query row.
 
     Returns ``query_id``, ``rank`` from 1, ``key`` and ``score``, the cosine in
@@ -127,6 +143,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: F.Column, k: int = 5, key:
     in every tree.  Vectors without structure need a share near 1 for a recall
     of 0.9 (with repeats, that is about 60% of the vectors).  Where neighbours
     are much closer than the rest, 0 keeps the work per query constant.
+
+    The queries that open a leaf are ranked in blocks of about ``block_queries``,
+    each with the leaf's vectors in a group of its own, so a group doesn't grow
+    with the number of queries.
     """
     rows = vectors.select(F.col(key).alias("id"), F.col(vector).alias("v"), is_query.alias("is_query"))
     rows = rows.where(F.col("id").isNotNull() & usable("v"))
@@ -158,7 +178,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: F.Column, k: int = 5, key:
             for batch in batches:
                 if len(batch):
                     opened = [forest.search(q, to_open) for q in unit(matrix(batch["v"]))]
-                    yield batch.assign(leaf=opened).explode("leaf").astype({"leaf": "int64"})
+                    yield batch.assign(leaves=opened)
 
         def rank(asked: pd.DataFrame, filed: pd.DataFrame) -> pd.DataFrame:
             if asked.empty or filed.empty:
@@ -174,9 +194,12 @@ def nearest_neighbours(vectors: DataFrame, is_query: F.Column, k: int = 5, key:
             return pd.DataFrame(parts, columns=["query", "id", "score"])
 
         item, v = distinct.schema["ids"].dataType.simpleString(), distinct.schema["v"].dataType.simpleString()
-        filed = distinct.mapInPandas(file, f"v {v}, ids {item}, leaf long")
-        asked = queries.mapInPandas(visit, f"v {v}, query long, leaf long")
-        found = asked.groupBy("leaf").cogroup(filed.groupBy("leaf")).applyInPandas(rank, results)
+        visits = materialize(queries.mapInPandas(visit, f"v {v}, query long, leaves array<long>"), "visits")
+        asked, blocks = query_blocks(visits, block_queries)
+        filed = (distinct.mapInPandas(file, f"v {v}, ids {item}, leaf long").join(F.broadcast(blocks), "leaf")
+                 .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks"))
+        group = ["leaf", "block"]
+        found = asked.groupBy(*group).cogroup(filed.groupBy(*group)).applyInPandas(rank, results)
     nearest = Window.partitionBy("query").orderBy(F.desc("score"), "id")
     top = (found.groupBy("query", "id").agg(F.max("score").alias("score"))
            .withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= k + 1)
