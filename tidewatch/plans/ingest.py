@@ -160,7 +160,7 @@ def ordered_hourly_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     tracked = spark.read.schema(rows.schema).parquet(f"{run_dir}/tracked")
     write_table(table.new_rows(tracked), f"{run_dir}/unseen", partition_by=["file_name"])
     unseen = spark.read.schema(rows.schema).parquet(f"{run_dir}/unseen")
-    appended = FactTable(spark, f"{run_dir}/appended")
+    appended = FactTable(spark, f"{run_dir}/appended", indexed=False)
     appended.create_if_absent()
     # Files without unseen rows merge nothing.
     files = unseen.select("hour_ts", "file_name").distinct().orderBy(F.col("hour_ts").asc_nulls_last(), "file_name")

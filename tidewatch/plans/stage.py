@@ -3,11 +3,13 @@
 The stage holds every staged CSV file ever uploaded.  ``staged_lines`` lists
 the lines of files already there; new batches are published into a stage
 folder as CSV with a header, one folder per stage name, and a publish manifest
-records each name (an empty batch is published as a name with no rows).
+records the names of every finished publish.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,8 +23,8 @@ from tidewatch.plans.requests import landed_hours
 from tidewatch.operators.keywords import KeywordMatcher
 from tidewatch.schemas import FACT_COLUMNS
 from tidewatch.session import new_run_dir, path_exists
-from tidewatch.sinks.csv import read_partitioned_csv, write_partitioned_csv
-from tidewatch.sinks.tables import FactTable, one_row_per_key, sort_key, write_table
+from tidewatch.sinks.csv import publish_partitions, read_partitioned_csv, write_partitioned_csv
+from tidewatch.sinks.tables import FactTable, one_row_per_key, sort_key, write_once, write_table
 from tidewatch.sources import tables
 from tidewatch.sources.dumps import keep_first_copy
 from tidewatch.sources.staged import (csv_fields, loadable_staged_rows, parse_staged, stage_name,
@@ -135,47 +137,48 @@ def batch_names(lines: DataFrame) -> DataFrame:
             .where(F.col("stage_name").isNotNull()).distinct())
 
 
-def existing_stage_names(spark: SparkSession, staged_lines: DataFrame, stage_dir: str) -> DataFrame:
-    """(stage_name, data_lines) of files already in the stage, listed or published here."""
-    listed = (staged_lines.dropDuplicates(["stage_file", "line_no"]).where(F.col("line_no") > 1)
-              .groupBy(stage_name("stage_file").alias("stage_name")).agg(F.count(F.lit(1)).alias("data_lines")))
-    names = staged_lines.select(stage_name("stage_file").alias("stage_name")).distinct()
-    listed = names.join(listed, "stage_name", "left").select(
-        "stage_name", F.coalesce("data_lines", F.lit(0)).cast("bigint").alias("data_lines"))
+def listed_stage_names(staged_lines: DataFrame) -> DataFrame:
+    """(stage_name, data_lines) of the listed files; the header is no data line."""
+    line = F.when(F.col("line_no") > 1, F.struct("stage_file", "line_no"))
+    return (staged_lines.groupBy(stage_name("stage_file").alias("stage_name"))
+            .agg(F.count_distinct(line).alias("data_lines")))
+
+
+def read_manifest(spark: SparkSession, stage_dir: str) -> DataFrame:
+    """(stage_name, data_lines, publish) of every batch that a finished publish put into the stage."""
     manifest = f"{stage_dir}/{MANIFEST}"
-    if path_exists(spark, manifest):
-        listed = listed.unionByName(spark.read.parquet(manifest).select("stage_name", "data_lines"))
-    if path_exists(spark, f"{stage_dir}/files/_SUCCESS"):
-        # Batches of a run that stopped before it wrote the manifest are in the stage all the same.
-        written = read_partitioned_csv(spark, f"{stage_dir}/files", STAGED_CSV_SCHEMA).groupBy("stage_name").agg(
-            F.count(F.lit(1)).alias("data_lines"))
-        listed = listed.unionByName(written.join(listed.select("stage_name"), "stage_name", "left_anti"))
-    return listed.groupBy("stage_name").agg(F.sum("data_lines").alias("data_lines"))
+    schema = "stage_name string, data_lines bigint, publish string"
+    if not path_exists(spark, manifest):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(manifest)
 
 
 def publish_once(spark: SparkSession, lines: DataFrame, keywords: DataFrame, staged_lines: DataFrame,
                  stage_dir: str) -> DataFrame:
     """Publish each hour's batch unless a staged file of that name exists; never replace one.
 
-    Returns (stage_name, data_lines, published_now) for every name present afterwards.
+    Returns (stage_name, data_lines, published_now) for every name present
+    afterwards.  Batches appear whole or not at all.  A publish counts once it
+    is in the manifest: after a stop, the next one keeps the batches that are in
+    the stage already, adds the others and reports them all as its own.
     """
-    # Written, as it must still tell what was there before once the new batches are in the stage.
-    before = new_run_dir(spark, "stage_names")
-    write_table(existing_stage_names(spark, staged_lines, stage_dir), before)
-    existing = spark.read.parquet(before)
-    batches = hourly_batches(lines, keywords)
-    to_publish = batch_names(lines).join(existing.select("stage_name"), "stage_name", "left_anti")
-    new_rows = batches.join(to_publish, "stage_name", "left_semi")
-    staged_dir = f"{stage_dir}/files"
-    write_partitioned_csv(new_rows.select(*FACT_COLUMNS, "stage_name"), staged_dir, "stage_name", mode="append")
-    counts = (to_publish.join(new_rows.groupBy("stage_name").agg(F.count(F.lit(1)).alias("n")), "stage_name", "left")
-              .select("stage_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("data_lines")))
-    write_table(counts.withColumn("published_at", F.current_timestamp()), f"{stage_dir}/{MANIFEST}", "append")
-    published = spark.read.parquet(f"{stage_dir}/{MANIFEST}")
-    result = (existing.withColumn("published_now", F.lit(False))
-              .unionByName(published.select("stage_name", "data_lines").join(
-                  existing.select("stage_name"), "stage_name", "left_anti").withColumn("published_now", F.lit(True))))
-    return result
+    listed = listed_stage_names(staged_lines)
+    there = listed.select("stage_name").unionByName(read_manifest(spark, stage_dir).select("stage_name"))
+    to_publish = batch_names(lines).join(there, "stage_name", "left_anti")
+    rows = hourly_batches(lines, keywords).join(to_publish, "stage_name", "left_semi")
+    files = f"{stage_dir}/files"
+    publish_partitions(spark, rows.select(*FACT_COLUMNS, "stage_name"), files, "stage_name", to_publish)
+    # Only the new batches are read back to be counted: names are folders, so the others are pruned.
+    names = [row["stage_name"] for row in to_publish.collect()]
+    counts = (read_partitioned_csv(spark, files, STAGED_CSV_SCHEMA).where(F.col("stage_name").isin(names))
+              .groupBy("stage_name").agg(F.count(F.lit(1)).alias("n")))
+    publish = uuid.uuid4().hex[:12]
+    record = to_publish.join(counts, "stage_name", "left").select(
+        "stage_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("data_lines"))
+    write_once(spark, f"{stage_dir}/{MANIFEST}/publish={publish}", lambda: record.coalesce(1))
+    published = read_manifest(spark, stage_dir).join(listed, "stage_name", "left_anti").select(
+        "stage_name", "data_lines", (F.col("publish") == publish).alias("published_now"))
+    return listed.withColumn("published_now", F.lit(False)).unionByName(published)
 
 
 def read_published(spark: SparkSession, stage_dir: str) -> DataFrame:

@@ -69,6 +69,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def holds_data(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder has an entry that is data (not hidden), or the mark of a finished write."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "[^_.]*")
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return len(fs.globStatus(hpath) or []) > 0 or path_exists(spark, f"{folder}/_SUCCESS")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries directly below a folder (empty when absent)."""
     jvm = spark.sparkContext._jvm

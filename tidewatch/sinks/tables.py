@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tidewatch import schemas
 from tidewatch.schemas import FACT_COLUMNS
-from tidewatch.session import delete_path, path_exists, rename_path
+from tidewatch.session import delete_path, holds_data, path_exists, rename_path
+from tidewatch.sinks.ids import IdIndex
 
 
 RETIRED = ".__old"
@@ -77,16 +78,25 @@ class FactTable:
     Parquet has no MERGE, so the warehouse's insert-when-not-matched merge is
     an anti join against the stored ids followed by an append.  The key is not
     enforced by storage; loads keep it by never appending a stored id.
+
+    ``indexed`` keeps the stored ids in buckets beside the table, so that a merge
+    never moves them.  Without it a merge reads them from the table, which is
+    enough for a short-lived table with many small merges.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, indexed: bool = True):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.index = IdIndex(spark, self.path) if indexed else None
 
     def exists(self) -> bool:
-        """Whether a complete table is there; what a stopped write left does not count."""
+        """Whether a table is there.
+
+        New tables arrive by a rename, so a folder with data is complete whoever
+        wrote it; one with nothing but the temporary files of a stopped write isn't a table.
+        """
         recover_table(self.spark, self.path)
-        return path_exists(self.spark, f"{self.path}/_SUCCESS")
+        return holds_data(self.spark, self.path)
 
     def create_if_absent(self, initial: DataFrame | None = None) -> bool:
         """Create the table (empty, or holding ``initial``) unless it exists; True if created.
@@ -116,12 +126,10 @@ class FactTable:
         """Incoming rows whose id is not stored yet.
 
         The stored ids are first narrowed to those that occur in the incoming
-        batch (a semi join, where the incoming side is typically small enough
-        for adaptive execution to broadcast it), so a large table's ids are not
-        shuffled for a small batch.
+        batch.  They lie in buckets by id, so only the batch is dealt by its ids.
         """
-        incoming_ids = incoming.select("unique_id").distinct()
-        stored = self.ids().join(incoming_ids, "unique_id", "left_semi")
+        stored = (self.index.read() if self.index else self.ids()).join(
+            incoming.select("unique_id"), "unique_id", "left_semi")
         return incoming.join(stored, "unique_id", "left_anti")
 
     def insert_new(self, incoming: DataFrame, stage: bool = True) -> None:
