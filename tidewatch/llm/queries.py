@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.llm import (exact_dedup, html_text, jaccard_join, language, mixing, neighbours, packing, substring_dedup,
-                           toxicity)
+from tidewatch.llm import (bpe, compression, exact_dedup, html_text, jaccard_join, language, mixing, neighbours,
+                           packing, substring_dedup, toxicity, whitening)
 from tidewatch.llm.store import share_package
 
 
@@ -92,3 +92,33 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents linked by three quarters of their five-word shingles, grouped by the smallest id."""
     return jaccard_join.similar_documents(read(spark, tables_dir, "documents")).withColumnRenamed(
         "component", "component_id")
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of what they decode to."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        words = file.read()
+    encoded = bpe.encode_texts(read(spark, tables_dir, "documents"), words)
+    return bpe.decode_ids(encoded, words).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code of every vector, with its error and the error of all vectors that share its label."""
+    found = compression.compress_vectors(read(spark, tables_dir, "embeddings"), keep=("label",))
+    errors = found.codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    code = F.array_join(F.transform("code", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return found.codes.join(errors, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(found.digest()).alias("codebooks_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector along the four directions in which all vectors vary most, one row for each direction."""
+    rows, fit = whitening.whiten_vectors(read(spark, tables_dir, "embeddings"))
+    share = F.array(*[F.lit(float(value / fit.trace)) for value in fit.values]).cast("array<double>")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).cast("int").alias("component"), F.lit(fit.count).cast("long").alias("n"),
+        "deviation", "whitened", F.get(share, F.col("at")).alias("explained"),
+        F.lit(fit.identity_error).alias("identity_error"))

@@ -8,7 +8,10 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.session import new_run_dir
+from tidewatch.session import delete_path, new_run_dir
+
+# Folders that this process wrote, by name.
+_written: dict[str, str] = {}
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -17,9 +20,15 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     Cuts the lineage, so a lost executor costs a reread instead of a
     recomputation, and every later scan sees the same rows.
     """
-    path = new_run_dir(df.sparkSession, label) + "/table"
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    folder = new_run_dir(df.sparkSession, label)
+    df.write.option("compression", "zstd").parquet(f"{folder}/table")
+    _written[folder.rsplit("/", 1)[1]] = folder
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/table")
+
+
+def discard(table: DataFrame) -> None:
+    """Delete a table that ``materialize`` wrote in this process, once nothing reads it any more."""
+    delete_path(table.sparkSession, _written.pop(table.inputFiles()[0].split("/")[-3]))
 
 
 def unit_hash(*cols: Column, seed: int = 0) -> Column:
