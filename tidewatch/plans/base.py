@@ -3,7 +3,8 @@
 "Base rows" are the valid rows of each dump file's first-landed copy, each
 line once.  Filters that narrow the rows (tracked titles, exact titles) are
 applied *before* the copy selection and de-duplication, so the shuffle that
-removes repeated lines moves only the rows that matter.
+removes repeated lines moves only the rows that matter.  Without such a filter
+only lines near a repeat are shuffled.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.hours import hour_of_file
 from tidewatch.operators.keywords import KeywordMatcher, company_matcher
-from tidewatch.sources.dumps import keep_first_copy, valid_rows
+from tidewatch.sources.dumps import keep_first_copy, lines_once, valid_rows
 
 
 def base_rows(lines: DataFrame, narrow=None) -> DataFrame:
@@ -22,10 +23,9 @@ def base_rows(lines: DataFrame, narrow=None) -> DataFrame:
     ``narrow`` optionally filters the valid rows before copy selection.
     Columns: file_name, landed_at, line_no, hour_ts, project, symbol, views, size.
     """
-    rows = valid_rows(lines)
-    if narrow is not None:
-        rows = narrow(rows)
-    return keep_first_copy(rows, lines.select("file_name", "landed_at"))
+    if narrow is None:
+        return valid_rows(lines_once(lines, first_copy=True))
+    return keep_first_copy(narrow(valid_rows(lines)), lines.select("file_name", "landed_at"))
 
 
 def tracked_base_rows(lines: DataFrame, keywords: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tidewatch.sinks.tables import write_table
 from tidewatch.session import new_run_dir
 from tidewatch.sources import tables
 from tidewatch.sources.dumps import (BAD_NUMBER, BLANK, FIELD_COUNT, VALID, distinct_lines,
-                                     parse_lines, valid_rows)
+                                     lines_once, parse_lines, valid_rows)
 
 
 def dump_file_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -20,8 +20,7 @@ def dump_file_validation_report(spark: SparkSession, tables_dir: str) -> DataFra
     lines = tables.dump_lines(spark, tables_dir)
     keywords = tables.tracked_keywords(spark, tables_dir)
     matcher = KeywordMatcher(keywords.select("keyword"), case="fold")
-    flagged = distinct_lines(matcher.flag(parse_lines(lines), "symbol", "_tracked").select(
-        "file_name", "landed_at", "line_no", "status", "_tracked", "views"))
+    flagged = matcher.flag(parse_lines(lines_once(lines)), "symbol", "_tracked")
     status = F.col("status")
     return (flagged.groupBy("file_name", "landed_at")
             .agg(F.count(F.lit(1)).alias("lines"),

@@ -19,7 +19,7 @@ from tidewatch.functions.rowid import content_id
 from tidewatch.operators.loading import tracked_rows
 from tidewatch.plans.base import base_rows
 from tidewatch.plans.ingest import working_fact_table
-from tidewatch.plans.requests import landed_hours
+from tidewatch.plans.requests import REQUEST_HOURS_SQL, invalid_requests, landed_hours, valid_request_hours
 from tidewatch.operators.keywords import KeywordMatcher
 from tidewatch.schemas import FACT_COLUMNS
 from tidewatch.session import new_run_dir, path_exists
@@ -85,6 +85,48 @@ def staged_file_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read()
 
 
+def load_requested_hours(table: FactTable, requests: DataFrame, staged_lines: DataFrame, run_dir: str) -> DataFrame:
+    """Load the staged files of the requested hours; one row per hour tells what became of it.
+
+    Columns: hour_ts, status (``loaded``, or ``missing`` for an hour without a
+    staged file), accepted and rejected lines, and inserted ids, each counted
+    under the earliest hour that holds it.  Invalid requests and rejected lines
+    are recorded in ``run_dir``.  The rows to insert are written there first: a
+    run that stopped and starts again in the same folder inserts the same rows and reports the same counts.
+    """
+    spark = table.spark
+    table.create_if_absent()
+    write_once(spark, f"{run_dir}/invalid_requests", lambda: invalid_requests(requests))
+    hours = valid_request_hours(requests).select("hour_ts").distinct()
+    named = staged_lines.withColumn("hour_ts", hour_of_stage_name(stage_name("stage_file")))
+    files = named.select("stage_file", "hour_ts").distinct().join(hours, "hour_ts", "left_semi")
+    lines = write_once(spark, f"{run_dir}/staged", lambda: parse_staged(
+        staged_lines.join(files, "stage_file", "left_semi")).withColumn(
+        "hour_ts", hour_of_stage_name(stage_name("stage_file"))))
+    write_once(spark, f"{run_dir}/quarantine", lambda: lines.where("reason IS NOT NULL").select(
+        "stage_file", "line_no", "line", "reason"))
+    first = sort_key("hour_ts") + sort_key("stage_file") + sort_key("line_no")
+    new = write_once(spark, f"{run_dir}/new_rows", lambda: table.new_rows(
+        one_row_per_key(lines.where("reason IS NULL"), "unique_id", first, ["hour_ts", *FACT_COLUMNS])))
+    table.insert_new(new, stage=False)
+    read = lines.groupBy("hour_ts").agg(F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"),
+                                        F.count("reason").alias("rejected"))
+    inserted = new.groupBy("hour_ts").agg(F.count(F.lit(1)).alias("inserted"))
+    there = F.col("there").isNotNull()
+    return (hours.join(files.select("hour_ts", F.lit(True).alias("there")).distinct(), "hour_ts", "left")
+            .join(read, "hour_ts", "left").join(inserted, "hour_ts", "left")
+            .select("hour_ts", F.when(there, "loaded").otherwise("missing").alias("status"),
+                    *[F.when(there, F.coalesce(name, F.lit(0))).cast("bigint").alias(name)
+                      for name in ("accepted", "rejected", "inserted")]))
+
+
+def requested_stage_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the staged files of the requested hours and report hours without a staged file as missing."""
+    table, run_dir = working_fact_table(spark, tables_dir, "requested_stage_load")
+    return load_requested_hours(table, tables.hour_requests(spark, tables_dir),
+                                tables.staged_lines(spark, tables_dir), run_dir)
+
+
 def orphan_files(staged_lines: DataFrame, landed: DataFrame) -> DataFrame:
     """Staged files whose hour has no dump (``no_dump``) and dumped hours without a staged file (``no_stage``)."""
     files = (staged_lines.select("stage_file").distinct()
@@ -101,6 +143,32 @@ def stage_orphan_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orphan_files(tables.staged_lines(spark, tables_dir), tables.landed_files(spark, tables_dir))
 
 
+REQUESTED_STAGE_LOAD_SQL = "WITH " + REQUEST_HOURS_SQL + r""",
+lines AS (
+  SELECT DISTINCT stage_file, line_no, line, try_strptime(
+    regexp_extract(stage_file, '(?:^|/)staging_symbols_([0-9]{4}_[0-9]{2}_[0-9]{2}_[0-9]{2})\.csv$', 1),
+    '%Y_%m_%d_%H') AS hour_ts FROM staged_lines),
+wanted AS (SELECT * FROM lines WHERE hour_ts IN (SELECT hour_ts FROM valid_hours)),
+fields AS (
+  SELECT *, list_transform(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1),
+    lambda f: CASE WHEN f = '' THEN NULL WHEN f LIKE '"%"' THEN replace(f[2:-2], '""', '"') ELSE f END) AS f
+  FROM wanted WHERE line_no > 1),
+checked AS (
+  SELECT *, len(f) = 6 AND f[1] IS NOT NULL AND list_bool_and(list_transform(f[5:6], lambda n: n IS NULL OR (
+    regexp_full_match(n, '-?[0-9]+(\.0+)?') AND try_cast(split_part(n, '.', 1) AS BIGINT) IS NOT NULL))) AS good
+  FROM fields),
+first_hours AS (SELECT f[1] AS unique_id, min(hour_ts) AS hour_ts FROM checked WHERE good GROUP BY 1),
+inserted AS (SELECT hour_ts, count(*) AS n FROM first_hours
+             WHERE unique_id NOT IN (SELECT unique_id FROM fact_rows) GROUP BY 1),
+counts AS (SELECT hour_ts, count(*) FILTER (WHERE good) AS accepted, count(*) FILTER (WHERE NOT good) AS rejected
+           FROM checked GROUP BY 1)
+SELECT h.hour_ts, CASE WHEN w.hour_ts IS NULL THEN 'missing' ELSE 'loaded' END AS status,
+       CASE WHEN w.hour_ts IS NOT NULL THEN coalesce(accepted, 0) END AS accepted,
+       CASE WHEN w.hour_ts IS NOT NULL THEN coalesce(rejected, 0) END AS rejected,
+       CASE WHEN w.hour_ts IS NOT NULL THEN coalesce(n, 0) END AS inserted
+FROM (SELECT DISTINCT hour_ts FROM valid_hours) h LEFT JOIN (SELECT DISTINCT hour_ts FROM wanted) w USING (hour_ts)
+LEFT JOIN counts USING (hour_ts) LEFT JOIN inserted USING (hour_ts)"""
+
 STAGE_ORPHAN_FILES_SQL = """
 WITH files AS (
   SELECT stage_file, try_strptime(CASE WHEN regexp_full_match(

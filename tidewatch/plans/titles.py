@@ -43,10 +43,10 @@ def tracked_title_hourly_views(spark: SparkSession, tables_dir: str) -> DataFram
 def keyword_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per configured keyword: distinct titles, rows and views it matches."""
     lines, keywords = _inputs(spark, tables_dir)
-    per_title = base_rows(lines).groupBy("symbol").agg(F.count(F.lit(1)).alias("_rows"),
+    per_title = tracked_base_rows(lines, keywords).groupBy("symbol").agg(F.count(F.lit(1)).alias("_rows"),
                                                       F.sum("views").alias("_views"))
     matched = (KeywordMatcher(keywords.select("slot", "keyword"), case="fold").attach(
-        per_title.where(F.col("symbol").isNotNull()))
+        per_title)
         .groupBy("slot").agg(F.count(F.lit(1)).alias("titles"), F.sum("_rows").alias("rows"),
                              F.sum("_views").alias("views")))
     return (keywords.join(matched, "slot", "left")

@@ -69,6 +69,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that match a pattern."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().toString() for status in fs.globStatus(hpath) or []]
+
+
 def holds_data(spark: SparkSession, folder: str) -> bool:
     """Whether a folder has an entry that is data (not hidden), or the mark of a finished write."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "[^_.]*")

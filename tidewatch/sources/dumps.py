@@ -10,10 +10,11 @@ such as the project code ``nan``, stays text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.hours import hour_of_file
+from tidewatch.session import new_run_dir
 
 BLANK, VALID, FIELD_COUNT, BAD_NUMBER = "blank", "valid", "field_count", "bad_number"
 
@@ -79,11 +80,10 @@ def first_landed_copies(lines: DataFrame) -> DataFrame:
 def keep_first_copy(rows: DataFrame, lines: DataFrame) -> DataFrame:
     """Rows of each file's first-landed copy, each line_no once.
 
-    ``rows`` are (already filtered) rows carrying file_name, landed_at and
-    line_no; ``lines`` is the full line table the copies are judged on.  Rows
-    are filtered before this step, so the de-duplicating shuffle moves only
-    what survives the filter.  Repeats of one (file_name, landed_at, line_no)
-    are identical copies, so which one is kept does not matter.
+    For ``rows`` that a filter has left few of: they are shuffled to find the
+    repeats.  They carry file_name, landed_at and line_no; ``lines`` is the full
+    line table the copies are judged on.  Repeats of one (file_name, landed_at,
+    line_no) are identical copies, so which one is kept does not matter.
     """
     first = first_landed_copies(lines)
     return (rows.join(first, ["file_name", "landed_at"], "left_semi")
@@ -91,10 +91,47 @@ def keep_first_copy(rows: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def distinct_lines(rows: DataFrame) -> DataFrame:
-    """Each (file_name, landed_at, line_no) once, over all copies."""
+    """Each (file_name, landed_at, line_no) once, over all copies; for few rows, as they are shuffled."""
     return rows.dropDuplicates(["file_name", "landed_at", "line_no"])
 
 
+def repeated_blocks(lines: DataFrame) -> tuple[DataFrame, int]:
+    """One row per file: its first landing, and the blocks of 64 line numbers in which a copy repeats a number.
+
+    A block's numbers become the bits of one integer, so it repeats none if it
+    has as many lines as bits.  The shuffle moves one short row for 64 lines.
+    The result is written: its size is then known, and joins with it are
+    broadcast joins exactly while it is small.  Also returns how many blocks there are.
+    """
+    spark, found = lines.sparkSession, Observation()
+    bits = F.expr("bit_count(bit_or(shiftleft(1L, int(line_no & 63))))")
+    blocks = (lines.groupBy("file_name", "landed_at", F.shiftright("line_no", 6).alias("block"))
+              .agg((F.count(F.lit(1)) > bits).alias("repeats")))
+    files = blocks.groupBy("file_name").agg(
+        F.min("landed_at").alias("landed_at"),
+        F.collect_list(F.when(F.col("repeats"), F.struct("landed_at", "block"))).alias("repeated"))
+    path = new_run_dir(spark, "repeats")
+    files.observe(found, F.sum(F.size("repeated")).alias("blocks")).write.parquet(path)
+    return spark.read.schema(files.schema).parquet(path), found.get["blocks"] or 0
+
+
+def lines_once(lines: DataFrame, first_copy: bool = False) -> DataFrame:
+    """The lines of every landed copy, or of each file's first one, each line_no once.
+
+    For reports over all lines: only those in a block with repeats are shuffled.
+    """
+    copy = ["file_name", "landed_at"]
+    files, count = repeated_blocks(lines)
+    if first_copy:
+        lines = lines.join(files.select(*copy), copy, "left_semi")
+    if not count:
+        return lines
+    repeated = files.select("file_name", F.explode("repeated").alias("r")).select("file_name", "r.*")
+    blocks = lines.withColumn("block", F.shiftright("line_no", 6))
+    again = blocks.join(repeated, [*copy, "block"], "left_semi").dropDuplicates([*copy, "line_no"])
+    return blocks.join(repeated, [*copy, "block"], "left_anti").unionByName(again).drop("block")
+
+
 def read_dump_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Scan raw dump files (plain text or ``.gz``) as dump lines.
 
