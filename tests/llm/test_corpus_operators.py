@@ -183,6 +183,33 @@ def test_articles_in_page_parts_are_no_main_text():
             assert html_text.main_text(f"<{name}><h1>A head</h1><p>{body}</p>{part}</{name}>") == f"A head {body}"
 
 
+def test_stop_words_tell_text_from_lists_of_names():
+    prose = "<p>" + "The river was high and the people of the town went to see it. " * 5 + "</p>"
+    names = "<p>" + "Rivers towns bridges boats harbours markets castles churches " * 5 + "</p>"
+    kept = html_text.main_text(f"<body><div>{prose}{names}{prose}</div></body>")
+    assert kept.startswith("The river") and "castles" not in kept
+
+
+def test_a_language_without_known_stop_words_keeps_its_text():
+    text = " ".join(["Сегодня утром река была высокой, и жители города пошли смотреть на неё."] * 6)
+    page = f'<body><ul><li><a href="/">Главная страница сайта</a></li></ul><div><p>{text}</p></div></body>'
+    assert html_text.main_text(page) == text
+
+
+def test_links_alone_in_a_paragraph_stay_in_an_article():
+    body = "The town and the river are old, and a lot of people live in it with their boats."
+    page = (f'<article><h2><a href="/a">The town</a></h2><p>{body}</p><p><a href="/b">{body}</a></p><p>{body}</p>'
+            f'<ul><li><a href="/c">Other towns</a></li><li><a href="/d">More rivers</a></li></ul></article>')
+    assert html_text.main_text(page) == f"The town {body} {body} {body}"
+
+
+def test_page_tables_without_rows_and_with_clashing_names(spark):
+    pages = spark.createDataFrame([(1, None, "<p>a b</p>", "x")], "page_id long, url string, html string, text string")
+    assert [tuple(r) for r in html_text.extract_text(pages).collect()] == [(1, None, "")]
+    assert html_text.extract_text(pages.limit(0)).collect() == []
+
+
+
 def test_nearest_neighbours(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(300, 8)).tolist()

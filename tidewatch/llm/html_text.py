@@ -2,8 +2,9 @@
 
 The page is cut into blocks at block-level tags.  The first pass decides blocks
 by link density, length and stop-word density; blocks in menus, footers, forms
-and similar parts are decided against.  The second pass gives short, undecided
-blocks the label of their nearest decided neighbour.
+and similar parts are decided against.  The second pass gives undecided
+blocks the label of their nearest decided neighbour.  On a page in a language
+whose stop words aren't known, length and links decide alone.
 
 A form or a container named like a page part can also be layout around the whole
 page.  It is, if it holds the page's main element or its article.
@@ -51,6 +52,9 @@ SPACE = re.compile(r"\s")
 
 SHORT, LONG = 70, 200
 MAX_LINKS, MIN_STOP_WORDS = 0.4, 0.15
+# Below this share of stop words in all its blocks, a page is in another language.
+KNOWN_LANGUAGE = 0.05
+LIST_TAGS = frozenset("ul ol dl menu table".split())
 
 
 @dataclass(eq=False)
@@ -78,17 +82,23 @@ class Part:
 
 @dataclass
 class Block:
-    """Text pieces between two block-level tags, and where they stand."""
+    """Text pieces between two block-level tags, and where they stand; ``listed`` if in a list or table."""
 
     boilerplate: bool
     article: int
     part: Part
+    listed: bool = False
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
 
     def text(self) -> str:
         return " ".join("".join(self.pieces).split())
 
+    def stop_words(self) -> tuple[int, int]:
+        """How many of its words are stop words, and how many words there are."""
+        words = self.text().lower().split()
+        return sum(word.strip(".,;:!?\"'()") in STOP_WORDS for word in words), len(words)
+
 
 def blocks(html: str) -> list[Block]:
     """Non-empty blocks in page order.
@@ -173,7 +183,7 @@ def blocks(html: str) -> list[Block]:
         links = 0
         if current.pieces:
             found.append(current)
-        current = Block(boilerplate, part.article, part)
+        current = Block(boilerplate, part.article, part, any(tag in LIST_TAGS for tag, _, _ in open_parts))
     found.append(current)
     found = [block for block in found if block.text()]
     if any(part.is_wrapper for part in parts):
@@ -189,8 +199,7 @@ def settle_wrappers(page: list[Block], parts: list[Part]) -> None:
     the page's own text, so a wrapper named like them must hold an article and
     the first top heading.
     """
-    for block in page:
-        label = decide(block)
+    for block, label in zip(page, first_pass(page), strict=True):
         if label is not False:
             length = len(block.text())
             block.part.length += length
@@ -230,23 +239,34 @@ def settle_wrappers(page: list[Block], parts: list[Part]) -> None:
             block.boilerplate, block.article = True, block.part.article
 
 
-def decide(block: Block) -> bool | None:
-    """First pass: main text, boilerplate, or undecided (None)."""
+def first_pass(page: list[Block]) -> list[bool | None]:
+    """Main text, boilerplate, or undecided (None), for every block."""
+    counts = [(0, 0) if block.boilerplate else block.stop_words() for block in page]
+    known = sum(found for found, _ in counts) >= KNOWN_LANGUAGE * sum(words for _, words in counts)
+    return [decide(block, found >= MIN_STOP_WORDS * words, known)
+            for block, (found, words) in zip(page, counts, strict=True)]
+
+
+def decide(block: Block, running_text: bool, known_language: bool) -> bool | None:
+    """The first pass for one block.
+
+    Running text has stop words: a long block without them is a list of names or
+    key words, unless it stands in an article or the page's stop words aren't known.
+    A link alone in a paragraph or heading of an article is no menu.
+    """
     if block.boilerplate:
         return False
     text = block.text()
     letters = len(text) - text.count(" ")
     if block.linked > MAX_LINKS * letters:
-        return False
+        return None if block.article and not block.listed else False
     if len(text) < SHORT:
         return None
-    if block.article:
+    if running_text:
         return True
-    words = text.lower().split()
-    common = sum(word.strip(".,;:!?\"'()") in STOP_WORDS for word in words) / len(words)
-    if common >= MIN_STOP_WORDS:
-        return True
-    return None if len(text) < LONG else False
+    if len(text) < LONG or (block.article and known_language):
+        return None
+    return not known_language
 
 
 def main_text(html: str | None) -> str:
@@ -257,7 +277,7 @@ def main_text(html: str | None) -> str:
     neighbours main text wins.
     """
     page = blocks(html or "")
-    labels = [decide(block) for block in page]
+    labels = first_pass(page)
     nearest: list[list[tuple[int, bool] | None]] = []
     for order in (range(len(page)), range(len(page) - 1, -1, -1)):
         last: dict[int, tuple[int, bool]] = {}
