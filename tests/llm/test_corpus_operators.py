@@ -120,7 +120,6 @@ def test_packing_round_trip(corpus):
     tokenizers = pytest.importorskip("tokenizers")
     rows, docs = corpus
     model = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    model.encode_special_tokens = True
     got = packing.pack_documents(docs, queries.vocabulary(), capacity=64).toPandas()
     ends = got.sort_values(["sequence_id", "offset"])
     following = ends.groupby("sequence_id")["offset"].shift(-1)
@@ -252,6 +251,32 @@ def test_classifiers_on_held_out_rows(spark, small_dir):
     assert guesses.join(truth, "doc_id").select(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.9
 
 
+def test_toxic_texts_are_found(spark, odd_dir):
+    """Answering 0 for every row would be right for most rows, so both classes count alike."""
+    held = queries.document_toxicity(spark, odd_dir).where("held_out").join(
+        spark.read.parquet(f"{odd_dir}/labels.parquet").where("toxic is not null"), "doc_id")
+    found = {r["toxic"]: r["share"] for r in held.groupBy("toxic").agg(F.avg("predicted").alias("share")).collect()}
+    assert found[1] > 0.6 and found[0] < 0.05
+
+
+def test_texts_without_letters_have_no_language(spark):
+    docs = spark.createDataFrame([(1, "½ ² 12"), (2, None), (3, "the")], "doc_id long, text string")
+    model = language.train(["the of and", "der die das"], ["en", "de"])
+    got = {r["doc_id"]: r["language"] for r in language.predict_languages(docs, model).collect()}
+    assert got == {1: "und", 2: "und", 3: "en"}
+
+
+def test_very_long_chats_are_kept_whole(spark):
+    text = F.repeat(F.lit("</s>made up "), 1_800_000)
+    turns = F.array(F.struct(F.lit("user").alias("role"), text.alias("content")),
+                    F.struct(F.lit("assistant").alias("role"), F.lit("ok").alias("content")))
+    chats = spark.range(1).select("id", F.struct(F.lit(None).cast("string").alias("prompt"), turns.alias("messages")).alias("record"))
+    row = chat.chat_digests(chat.format_chats(chats), "id").first()
+    whole = "user\n" + "</s>made up " * 1_800_000 + "\nassistant\nok\n"
+    assert (row["n_turns"], row["loss_chars"]) == (2, 2)
+    assert row["turns_sha256"] == hashlib.sha256(whole.encode()).hexdigest()
+
+
 def test_operators_take_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     assert exact_dedup.exact_duplicates(docs).count() == 0

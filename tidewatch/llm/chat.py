@@ -1,6 +1,6 @@
 """Bring chat records of different layouts into one template.
 
-The nested field paths of a JSON record are hashed to a fingerprint, and the
+The nested field paths of a record are hashed to a fingerprint, and the
 fingerprint selects a declarative mapping that reads the record's turns.  The
 template marks turns with control strings; the same strings inside a text get a
 backslash, which reading removes again.  Everything is built-in Spark functions.
@@ -8,10 +8,12 @@ backslash, which reading removes again.  Everything is built-in Spark functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 # Control strings of common chat templates and tokenizers: never left as they are inside a text.
@@ -40,11 +42,12 @@ class Layout:
             return f"OBJECT<{self.turns}: ARRAY<OBJECT<{', '.join(sorted((self.role, self.text)))}>>>"
         return f"OBJECT<{', '.join(sorted(name for _, name in self.fields))}>"
 
-    def read(self, record: Column) -> Column:
+    def read(self, get: Callable[[str, str], Column]) -> Column:
+        """The canonical turns; ``get`` reads a field of the record as a type."""
         if not self.turns:
-            return F.array(*[F.struct(F.lit(role).alias("role"), F.coalesce(
-                F.variant_get(record, f"$.{name}", "string"), F.lit("")).alias("text")) for role, name in self.fields])
-        items = F.variant_get(record, f"$.{self.turns}", f"array<struct<{self.role}:string,{self.text}:string>>")
+            return F.array(*[F.struct(F.lit(role).alias("role"), F.coalesce(get(name, "string"), F.lit("")).alias("text"))
+                             for role, name in self.fields])
+        items = get(self.turns, f"array<struct<{self.role}:string,{self.text}:string>>")
 
         def turn(item: Column) -> Column:
             role = F.coalesce(item[self.role], F.lit(""))
@@ -70,6 +73,20 @@ def record_shape(record: Column) -> Column:
     return F.regexp_replace(F.schema_of_variant(record), r": [A-Z_]+(\([0-9,]+\))?(?=[,>])", "")
 
 
+def struct_shape(record: Column, kind: T.StructType) -> Column:
+    """The same for a struct, whose null fields don't count."""
+
+    def paths(part: T.DataType) -> str:
+        if isinstance(part, T.ArrayType):
+            return f": ARRAY<{paths(part.elementType).removeprefix(': ')}>"
+        if isinstance(part, T.StructType):
+            return f": OBJECT<{', '.join(sorted(f.name + paths(f.dataType) for f in part))}>"
+        return ""
+
+    there = [F.when(record[f.name].isNotNull(), f.name + paths(f.dataType)) for f in sorted(kind, key=lambda f: f.name)]
+    return F.concat(F.lit("OBJECT<"), F.concat_ws(", ", *there), F.lit(">"))
+
+
 def escape(text: Column) -> Column:
     return F.regexp_replace(text, CONTROL % r"(\\*)", r"$1\\$2$3")
 
@@ -79,7 +96,11 @@ def unescape(text: Column) -> Column:
 
 
 def format_chats(records: DataFrame, record: str = "record", layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
-    """Add ``fingerprint`` and ``segments`` to records held as JSON text.
+    """Add ``fingerprint`` and ``segments`` to records held as JSON text or as structs.
+
+    A struct has the fields of all layouts, and those that its record lacks are
+    null.  Only structs suit very long records: Spark's JSON reader takes none
+    with a text beyond 20 million characters, and those have null segments.
 
     The formatted conversation is the concatenation of the segments' ``text``;
     ``loss`` marks the segments a model is trained on, which are the assistant
@@ -88,13 +109,25 @@ def format_chats(records: DataFrame, record: str = "record", layouts: tuple[Layo
     are, but for any that are named like the two added ones: those are replaced.
     """
     others = [name for name in records.columns if name not in ("fingerprint", "segments")]
-    parsed = records.select(F.struct("*").alias("row"), F.try_parse_json(record).alias("record"))
-    parsed = parsed.withColumn("fingerprint", F.when(
-        F.col("record").isNotNull(), F.xxhash64(record_shape(F.col("record")))))
+    kind, held = records.schema[record].dataType, F.col("record")
+    if isinstance(kind, T.StructType):
+        value, shape = F.col(record), struct_shape(held, kind)
+        known = set(kind.fieldNames())
+        layouts = tuple(x for x in layouts if known.issuperset([x.turns] if x.turns else [name for _, name in x.fields]))
+
+        def get(name: str, wanted: str) -> Column:
+            return held[name].cast(wanted) if wanted == "string" else held[name]
+    else:
+        value, shape = F.try_parse_json(record), record_shape(held)
+
+        def get(name: str, wanted: str) -> Column:
+            return F.variant_get(held, f"$.{name}", wanted)
+
+    parsed = records.select(F.struct("*").alias("row"), value.alias("record"))
+    parsed = parsed.withColumn("fingerprint", F.when(held.isNotNull(), F.xxhash64(shape)))
     turns = F.lit(None).cast(TURNS)
     for layout in layouts:
-        turns = F.when(F.col("fingerprint") == F.xxhash64(F.lit(layout.shape())),
-                       layout.read(F.col("record"))).otherwise(turns)
+        turns = F.when(F.col("fingerprint") == F.xxhash64(F.lit(layout.shape())), layout.read(get)).otherwise(turns)
 
     def segments(turn: Column) -> Column:
         head = F.concat(F.lit(START), escape(turn["role"]), F.lit(SEPARATOR))

@@ -25,7 +25,6 @@ from tidewatch.llm.store import sample_per_label
 BITS = 12
 LENGTHS = (3,)
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _OTHER = re.compile(r"[\W\d_]+")
 _ROWS = 256
 
@@ -113,7 +112,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text",
             for start in range(0, len(batch), _ROWS):
                 part = batch.iloc[start:start + _ROWS].copy()
                 texts = part.pop("_text").tolist()
-                readable = np.array([bool(t) and _LETTER.search(t) is not None for t in texts])
+                readable = np.array([any(map(str.isalpha, t or "")) for t in texts])
                 language, similarity = np.full(len(part), UNDETERMINED, object), np.zeros(len(part))
                 accepted = np.zeros(len(part), bool)
                 if readable.any() and model.languages:

@@ -27,6 +27,8 @@ from tidewatch.llm.store import materialize
 
 # The split pattern published with the byte-level vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The vocabulary's control token and its id: recognised inside texts, as the vocabulary's own library does.
+SPECIAL = ("<|endoftext|>", 50256)
 _SPACE_IN_SPACE = re.compile(r"\s \s")
 _WORD_START = re.compile(r"(?<=\S)(?= \S)")
 
@@ -44,6 +46,10 @@ class Encoder:
         self.known: dict[str, bytes] = {}
 
     def __call__(self, text: str) -> bytes:
+        name, number = SPECIAL
+        return np.array([number], "<u4").tobytes().join(map(self.ordinary, text.split(name)))
+
+    def ordinary(self, text: str) -> bytes:
         if _SPACE_IN_SPACE.search(text):
             words = _WORD_START.split(text)
         else:
@@ -180,7 +186,7 @@ def pack_documents(docs: DataFrame, ranks: bytes, capacity: int = 1024, end_id:
 
     Returns ``key``, ``piece``, ``start``, ``length``, ``ids_crc32``,
     ``sequence_id`` and ``offset``.  A null text is an empty document: just the
-    end token.  Strings that look like control tokens are ordinary text.
+    end token.  The control token's string in a text becomes the control token.
     """
     pieces = token_pieces(docs, ranks, capacity, end_id, key, text)
     per_task = pieces.groupBy("length", "task").count()
