@@ -251,6 +251,26 @@ def test_classifiers_on_held_out_rows(spark, small_dir):
     assert guesses.join(truth, "doc_id").select(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.9
 
 
+def test_only_groups_with_enough_shared_shingles_are_opened():
+    """Made-up sets: families of similar documents that all share some shingles."""
+    rng = np.random.default_rng(2)
+    common = rng.integers(0, 1 << 60, 40, np.uint64)
+    families = [rng.integers(0, 1 << 60, 100, np.uint64) for _ in range(12)]
+    sets = [np.unique(np.concatenate((common, family[rng.random(100) < 0.93]))) for family in families for _ in range(16)]
+    groups = jaccard_join.TokenGroups(sets, 75)
+    opened = [set(groups.qualifying(at)) for at in range(len(sets))]
+    assert np.diff(groups.edges).min() == 8 and max(map(len, opened)) < len(groups.smallest) / 4
+    linked = [[a for a in range(len(sets)) if 100 * len(np.intersect1d(sets[a], sets[b])) >= 75 * len(np.union1d(sets[a], sets[b]))]
+              for b in range(len(sets))]
+    assert all(groups.group_of[a] in opened[b] for b, found in enumerate(linked) for a in found)
+    component = list(range(len(sets)))
+    for b, found in enumerate(linked):
+        for a in found:
+            component = [component[b] if c == component[a] else c for c in component]
+    want = [component.index(c) for c in component]
+    assert jaccard_join.link_cluster(np.arange(len(sets)), sets, 75).tolist() == want
+
+
 def test_toxic_texts_are_found(spark, odd_dir):
     """Answering 0 for every row would be right for most rows, so both classes count alike."""
     held = queries.document_toxicity(spark, odd_dir).where("held_out").join(

@@ -23,7 +23,8 @@ from tidewatch.llm.store import materialize
 
 # 60 bands of 5: a pair at similarity 0.75 shares no band with a probability of 1e-7, at 0.8 of 1e-10.
 BANDS, BAND_ROWS = 60, 5
-GROUPS = 64
+# Documents in a group, and groups in a cluster at most.
+GROUP_DOCUMENTS, GROUPS = 8, 512
 _SEEDS = mix(np.arange(1, 2 * BANDS * BAND_ROWS + 1, dtype=np.uint64))
 _XOR = (_SEEDS[::2] >> np.uint64(32)).astype(np.uint32)
 _TIMES = (_SEEDS[1::2] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -74,36 +75,58 @@ def signatures(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
         run, f"key {kind}, mark long, chars int, size long, high long, low long, bands array<long>")
 
 
+class TokenGroups:
+    """The token-group matrix of one cluster: which groups of similar documents hold each shingle.
+
+    ``flat`` lists the documents' shingles one document after the other, as rows of the matrix.
+    """
+
+    def __init__(self, sets: list[np.ndarray], percent: int):
+        self.percent, self.sizes = percent, np.array([len(s) for s in sets])
+        tokens, self.flat = np.unique(np.concatenate(sets), return_inverse=True)
+        self.starts = np.concatenate(([0], np.cumsum(self.sizes)))
+        count = min(GROUPS, -(-len(sets) // GROUP_DOCUMENTS))
+        self.edges = np.linspace(0, len(sets), count + 1).astype(int)
+        self.group_of = np.repeat(np.arange(count), np.diff(self.edges))
+        self.smallest = np.minimum.reduceat(self.sizes, self.edges[:-1])
+        self.matrix = np.zeros((len(tokens), -(-count // 8)), np.uint8)
+        group = np.repeat(self.group_of, self.sizes)
+        np.bitwise_or.at(self.matrix, (self.flat, group // 8), np.uint8(1) << (group % 8).astype(np.uint8))
+
+    def shingles(self, document: int) -> np.ndarray:
+        return self.flat[self.starts[document]:self.starts[document + 1]]
+
+    def enough(self, shared: np.ndarray, size: int, sizes: np.ndarray) -> np.ndarray:
+        """Whether so many shared shingles can link a set of ``size`` with sets of ``sizes``."""
+        # 100 I >= p U and U = A + B - I give (100 + p) I >= p (A + B).
+        return (100 + self.percent) * shared >= self.percent * (size + sizes)
+
+    def qualifying(self, document: int) -> np.ndarray:
+        """Groups whose union holds enough of the document's shingles for a link with its smallest member."""
+        held = np.unpackbits(self.matrix[self.shingles(document)], axis=1, bitorder="little", count=len(self.smallest))
+        return np.flatnonzero(self.enough(held.sum(axis=0, dtype=np.int64), self.sizes[document], self.smallest))
+
+
 def link_cluster(keys: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
     """The smallest key linked to each document of one cluster, directly or through others.
 
     Documents already known to be connected are not compared again.
     """
-    sizes = np.array([len(s) for s in sets])
-    order = np.lexsort((sizes, [int(s[0]) for s in sets]))
-    sets, sizes = [sets[i] for i in order], sizes[order]
-    tokens, flat = np.unique(np.concatenate(sets), return_inverse=True)
-    starts = np.concatenate(([0], np.cumsum(sizes)))
-    edges = np.linspace(0, len(sets), min(GROUPS, len(sets)) + 1).astype(int)
-    group_of = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
-    matrix = np.zeros(len(tokens), np.uint64)
-    np.bitwise_or.at(matrix, flat, np.repeat(np.uint64(1) << group_of.astype(np.uint64), sizes))
-    smallest = np.minimum.reduceat(sizes, edges[:-1])
+    order = np.lexsort(([len(s) for s in sets], [int(s[0]) for s in sets]))
+    groups = TokenGroups([sets[i] for i in order], percent)
     component = np.arange(len(sets))
-    marked = np.zeros(len(tokens), bool)
-    for at in range(len(sets)):
-        own = flat[starts[at]:starts[at + 1]]
-        shared = np.unpackbits(matrix[own].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0)
-        # 100 I >= p U and U = A + B - I give (100 + p) I >= p (A + B).
-        enough = (100 + percent) * shared[:len(smallest)].astype(np.int64) >= percent * (sizes[at] + smallest)
+    marked = np.zeros(len(groups.matrix), bool)
+    for at in range(1, len(sets)):
+        own = groups.shingles(at)
         marked[own] = True
-        for group in np.flatnonzero(enough[:group_of[at] + 1]):
-            first, last = edges[group], min(edges[group + 1], at)
+        for group in groups.qualifying(at):
+            first, last = groups.edges[group], min(groups.edges[group + 1], at)
             if first >= last or (component[first:last] == component[at]).all():
                 continue
-            common = np.add.reduceat(marked[flat[starts[first]:starts[last]]], starts[first:last] - starts[first],
+            start = groups.starts[first]
+            common = np.add.reduceat(marked[groups.flat[start:groups.starts[last]]], groups.starts[first:last] - start,
                                      dtype=np.int64)
-            linked = (100 + percent) * common >= percent * (sizes[at] + sizes[first:last])
+            linked = groups.enough(common, groups.sizes[at], groups.sizes[first:last])
             for other in np.unique(component[first:last][linked]):
                 component[component == other] = component[at]
         marked[own] = False
