@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.operators.keywords import companies_of
@@ -44,3 +44,31 @@ def price_after_sentiment(lines: DataFrame, keywords: DataFrame, trades: DataFra
     return (labelled.join(prices, ["company", "hour_ts"]).groupBy("company", "sentiment")
             .agg(F.count(F.lit(1)).alias("hours"), F.count_if(F.col("next_price") > F.col("price")).alias("rose"),
                  F.count_if(F.col("next_price") < F.col("price")).alias("fell")))
+
+
+def price_rise_forecast(lines: DataFrame, keywords: DataFrame, trades: DataFrame, warm_up_hours: int = 24) -> DataFrame:
+    """The chance that each company's price rises in the next hour, and whether it did.
+
+    It is the share of earlier hours after which the price rose, counted over
+    hours in which views had moved the same way (up, or not).  The company's own hours
+    count fully, all companies' together like two more.  An hour's outcome is
+    known at the end of the next one, so only hours before the forecast's own are
+    counted, and nothing later can change it.
+    """
+    lo, hi = file_hour_span(lines)
+    label = sentiment("views", previous("views", ["company"], "hour_ts"))
+    hours = (dense_company_hourly(lines, keywords).withColumn("rising", F.coalesce(label == "positive", F.lit(False)))
+             .join(hourly_prices(trades, companies_of(keywords), lo, hi).where("price IS NOT NULL"), ["company", "hour_ts"])
+             .withColumn("rose", F.coalesce(F.col("next_price") > F.col("price"), F.lit(False))))
+
+    def so_far(value: Column | str, *keys: str) -> Column:
+        earlier = Window.partitionBy(*keys).orderBy("hour_ts").rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(value).over(earlier), F.lit(0))
+
+    together = (hours.groupBy("rising", "hour_ts").agg(F.count_if("rose").alias("up"), F.count(F.lit(1)).alias("n"))
+                .select("rising", "hour_ts", ((so_far("up", "rising") + 1) / (so_far("n", "rising") + 2)).alias("all_rise")))
+    own_up, own = so_far(F.col("rose").cast("int"), "company", "rising"), so_far(F.lit(1), "company", "rising")
+    return (hours.withColumn("up", own_up).withColumn("n", own).join(together, ["rising", "hour_ts"])
+            .where(F.col("hour_ts") >= F.lit(lo) + F.make_dt_interval(hours=F.lit(warm_up_hours)))
+            .select("company", "hour_ts", "price", "rose",
+                    ((F.col("up") + 2 * F.col("all_rise")) / (F.col("n") + 2)).alias("p_rise")))
