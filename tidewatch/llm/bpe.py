@@ -27,8 +27,8 @@ from tokenizers import Tokenizer
 
 NEVER = 1 << 60
 WORD_END = "\0"
-SLICE_CHARS = 4_000_000
-CACHED = 400_000
+SLICE_CHARS = 1_000_000
+CACHED = 250_000
 
 
 def remember(known: dict, key: object, value: object) -> None:
@@ -63,9 +63,9 @@ class Codec:
         for token, number in [*model["vocab"].items(), *self.special.items()]:
             self.tokens[number] = token
         self._learn(model["vocab"], [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]])
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.pairs: dict[int, bool] = {}
         self.known: dict[str, bytes] = {}
-        self.known_words: dict[str, list[int]] = {}
+        self.known_words: dict[str, bytes] = {}
 
     def _learn(self, vocab: dict[str, int], merges: list[list[str]]) -> None:
         self.rank: dict[tuple[int, int], int] = {}
@@ -123,10 +123,10 @@ class Codec:
                 before = last[start]
                 if before is None:
                     continue
-                pair = before[1], number
+                pair = before[1] * len(self.tokens) + number
                 fits = pairs.get(pair)
                 if fits is None:
-                    fits = self._apart(*pair)
+                    fits = self._apart(before[1], number)
                     remember(pairs, pair, fits)
                 if not fits:
                     continue
@@ -138,19 +138,19 @@ class Codec:
         return ids[::-1]
 
     def _piece(self, piece: str) -> bytes:
-        ids: list[int] = []
+        ids = []
         for part in self.specials.split(piece) if self.special else [piece]:
             if part in self.special:
-                ids.append(self.special[part])
+                ids.append(array("i", [self.special[part]]).tobytes())
             elif part:
                 for word, _ in self.words(self.normalize(part)):
                     found = self.known_words.get(word)
                     if found is None:
-                        found = self.word_ids(word)
+                        found = array("i", self.word_ids(word)).tobytes()
                         if len(word) < 64:
                             remember(self.known_words, word, found)
-                    ids += found
-        return array("i", ids).tobytes()
+                    ids.append(found)
+        return b"".join(ids)
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text as 32-bit integers.
