@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.llm.store import materialize
+from tidewatch.llm.store import discard, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,9 +21,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return links.groupBy("a").agg(F.min("b").alias("low"))
 
     links = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    state = None
+    state = before = None
     while True:
         links = materialize(links, "components")
+        if before is not None:
+            discard(before)
+        before = links
         now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             return (links.select(F.col("a").alias("node"), F.col("b").alias("component"))

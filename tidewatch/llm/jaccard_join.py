@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.llm.components import connected_components
 from tidewatch.llm.hashing import distinct, mix, run_hashes, to_bytes, word_hashes
-from tidewatch.llm.store import materialize
+from tidewatch.llm.store import discard, materialize
 
 # 60 bands of 5: a pair at similarity 0.75 shares no band with a probability of 1e-7, at 0.8 of 1e-10.
 BANDS, BAND_ROWS = 60, 5
@@ -195,7 +195,9 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     links = (placed.repartition(*place).sortWithinPartitions(*place, "node")
              .mapInPandas(link, "a long, b long"))
-    linked = connected_components(links).join(classes.select("node", "key"), "node")
+    components = connected_components(links)
+    discard(clusters)
+    linked = components.join(classes.select("node", "key"), "node")
     smallest = linked.groupBy("component").agg(F.min("key").alias("smallest"))
     names = (classes.select("node", "key", *same)
              .join(linked.join(smallest, "component").select("node", "smallest"), "node", "left")
