@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.llm.hashing import mix, run_hashes, to_bytes, word_hashes, word_slices
-from tidewatch.llm.store import materialize
+from tidewatch.llm.store import discard, materialize
 
 ANCHOR_WORDS = 16
 
@@ -73,6 +73,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     variants = owners.groupBy("anchor").agg(F.count(F.lit(1)).alias("variants"))
     shared = seeds.join(owners.join(variants, "anchor"), ["anchor", "stretch"]).where("owner < key or variants > 1")
     shared = materialize(shared.select(*same, "first", "last", (F.col("owner") < F.col("key")).alias("known")), "shared")
+    discard(seeds)
 
     def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
