@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tidewatch.llm import (chat, exact_dedup, html_text, jaccard_join, language, mixing, neighbours, packing, queries,
                            substring_dedup, toxicity)
+from tidewatch.llm.components import connected_components
+from tidewatch.llm.groups import join_groups
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, source string"
@@ -53,6 +55,25 @@ def test_exact_duplicates(corpus, id_bytes):
                 len(members), hashlib.sha256(plain.encode()).hexdigest())
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_large_groups_join_like_others(spark, how):
+    """A third of all rows has one value; rows without a group stay in a left join only."""
+    rows = spark.range(6000).select("id", F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 50 != 1, F.col("id") % 2500).alias("g"))
+    sizes = rows.groupBy("g").agg(F.min("id").alias("low"), F.count(F.lit(1)).alias("members")).where("members > 1")
+    got = join_groups(rows, sizes, ["g"], 6000, how)
+    assert got.columns == ["g", "id", "low"]
+    assert sorted(map(str, got.collect())) == sorted(map(str, rows.join(sizes.drop("members"), "g", how).collect()))
+
+
+@pytest.mark.parametrize("centre", [0, 5000])
+def test_components_of_a_star_and_a_chain(spark, centre):
+    """One node is linked to thousands, and a long chain hangs together through its neighbours only."""
+    star = spark.range(1, 4000).select(F.lit(centre).cast("long").alias("a"), F.col("id").alias("b"))
+    chain = spark.range(10_000, 10_100).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    got = {r["node"]: r["component"] for r in connected_components(star.unionByName(chain)).collect()}
+    assert got == {n: min(centre, 1) for n in [centre, *range(1, 4000)]} | {n: 10_000 for n in range(10_000, 10_101)}
+
+
 def test_one_of_repeated_rows_is_kept(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "c")], "doc_id long, text string")
     assert sum(r["kept"] for r in exact_dedup.exact_duplicates(docs).collect()) == 2

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.llm.groups import join_groups
 from tidewatch.llm.store import discard, materialize
 
 
@@ -14,11 +15,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: every node hands its smallest
     neighbour first to its larger, then to its smaller neighbours.  The number
     of rounds grows with the logarithm of the longest chain.  Each round is a
-    written table; only a count and a checksum come to the driver.
+    written table; only a count and a checksum come to the driver.  The links
+    of a node with very many neighbours stay spread over all tasks.
     """
 
     def smallest(links: DataFrame) -> DataFrame:
-        return links.groupBy("a").agg(F.min("b").alias("low"))
+        return links.groupBy("a").agg(F.min("b").alias("low"), F.count(F.lit(1)).alias("members"))
 
     links = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     state = before = None
@@ -33,8 +35,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
                     .unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()))
         state = now
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = (both.join(smallest(both), "a").where("b > a")
+        large = (join_groups(both, smallest(both), ["a"], 2 * now[0]).where("b > a")
                  .select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct())
-        small = large.join(smallest(large), "a")
+        small = join_groups(large, smallest(large), ["a"], 2 * now[0])
         links = (small.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .unionByName(small.select("a", F.col("low").alias("b"))).distinct())

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewatch.llm.groups import join_groups
 from tidewatch.llm.hashing import to_bytes
 from tidewatch.llm.store import materialize
 
@@ -119,6 +120,7 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", i
     order = F.struct((-F.col("n_points")).alias("n"), F.col("key").isNull().alias("no_key"), F.col("key").alias("key"),
                      F.col("row").alias("row"))
     groups = table.groupBy("recipe").agg(F.min(order).alias("best"), F.count(F.lit(1)).alias("group_size"))
-    return table.join(groups, "recipe").select(
+    groups = groups.withColumn("members", F.col("group_size"))
+    return join_groups(table, groups, ["recipe"], table.count()).select(
         F.col("key").alias(key), F.col("best.key").alias("keep_key"), "group_size",
         (F.col("row") == F.col("best.row")).alias("kept"), "text_sha256")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.llm.components import connected_components
+from tidewatch.llm.groups import join_groups
 from tidewatch.llm.hashing import distinct, mix, run_hashes, to_bytes, word_hashes
 from tidewatch.llm.store import discard, materialize
 
@@ -151,11 +152,13 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     same = ["high", "low", "size"]
     # A class is a node of its own, as its smallest key can also be that of another class.
     classes = materialize(table.where("size > 0 and key is not null").groupBy(*same).agg(
-        F.min(F.struct("key", "mark", "chars")).alias("first"), F.any_value("bands").alias("bands"))
-        .select(F.monotonically_increasing_id().alias("node"), "first.*", *same, "bands"), "classes")
+        F.min(F.struct("key", "mark", "chars")).alias("first"), F.any_value("bands").alias("bands"),
+        F.count(F.lit(1)).alias("members"))
+        .select(F.monotonically_increasing_id().alias("node"), "first.*", *same, "bands", "members"), "classes")
     keys = classes.select("node", F.explode("bands").alias("band"))
-    leaders = keys.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b")
-    near = keys.join(leaders.select("band", "a"), "band").select("a", F.col("node").alias("b")).distinct()
+    leaders = keys.groupBy("band").agg(F.min("node").alias("a"), F.count(F.lit(1)).alias("members")).where("members > 1")
+    near = (join_groups(keys, leaders, ["band"], BANDS * classes.count())
+            .select("a", F.col("node").alias("b")).distinct())
     clusters = materialize(connected_components(near).join(
         classes.select("node", "key", "mark", "chars"), "node"), "clusters")
 
@@ -199,9 +202,10 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     discard(clusters)
     linked = components.join(classes.select("node", "key"), "node")
     smallest = linked.groupBy("component").agg(F.min("key").alias("smallest"))
-    names = (classes.select("node", "key", *same)
+    names = (classes.select("node", "key", *same, "members")
              .join(linked.join(smallest, "component").select("node", "smallest"), "node", "left")
-             .select(*same, F.coalesce("smallest", "key").alias("component")))
-    return (table.select("key", *same).join(names, same, "left")
-            .select(F.col("key").alias(key), F.col("size").alias("n_shingles"),
-                    F.when(F.col("key").isNotNull(), F.coalesce("component", "key")).alias("component")))
+             .select(*same, "members", F.coalesce("smallest", "key").alias("component")))
+    rows, alone = table.select("key", *same), (F.col("size") == 0) | F.col("key").isNull()
+    return (join_groups(rows.where(~alone), names, same, table.count())
+            .unionByName(rows.where(alone).withColumn("component", F.col("key")))
+            .select(F.col("key").alias(key), F.col("size").alias("n_shingles"), "component"))

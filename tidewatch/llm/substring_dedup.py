@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.llm.groups import join_groups
 from tidewatch.llm.hashing import mix, run_hashes, to_bytes, word_hashes, word_slices
 from tidewatch.llm.store import discard, materialize
 
@@ -69,11 +70,16 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
 
     seeds = materialize(rows.where("key is not null").mapInPandas(
         seed, f"key {kind}, version long, first int, last int, anchor long, stretch long"), "seeds")
-    owners = seeds.groupBy("anchor", "stretch").agg(F.min("key").alias("owner"))
-    variants = owners.groupBy("anchor").agg(F.count(F.lit(1)).alias("variants"))
-    shared = seeds.join(owners.join(variants, "anchor"), ["anchor", "stretch"]).where("owner < key or variants > 1")
+    total = seeds.count()
+    owners = seeds.groupBy("anchor", "stretch").agg(F.min("key").alias("owner"), F.count(F.lit(1)).alias("documents"))
+    variants = owners.groupBy("anchor").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    owners = join_groups(owners, variants.withColumn("variants", F.col("members")), ["anchor"], total, "left")
+    # What only one document has needs no comparison.
+    owners = materialize(owners.where("documents > 1 or variants > 1").withColumnRenamed("documents", "members"), "owners")
+    shared = join_groups(seeds, owners, ["anchor", "stretch"], total).where("owner < key or variants > 1")
     shared = materialize(shared.select(*same, "first", "last", (F.col("owner") < F.col("key")).alias("known")), "shared")
     discard(seeds)
+    discard(owners)
 
     def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -89,8 +95,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     open_spans = shared.where("not known").groupBy(*same).agg(F.collect_set(F.struct("first", "last")).alias("spans"))
     runs = materialize(rows.join(open_spans, same).select(*same, "text", "spans").mapInPandas(
         extend, f"key {kind}, version long, first int, run long"), "windows")
-    earliest = runs.groupBy("run").agg(F.min("key").alias("owner"), F.max("key").alias("latest")).where("owner < latest")
-    repeated = runs.join(earliest, "run").where("owner < key").select(*same, "first", F.col("first").alias("last"))
+    earliest = runs.groupBy("run").agg(F.min("key").alias("owner"), F.count(F.lit(1)).alias("members")).where(
+        "members > 1")
+    repeated = (join_groups(runs, earliest, ["run"], runs.count()).where("owner < key")
+                .select(*same, "first", F.col("first").alias("last")))
     covered = (shared.where("known").select(*same, "first", "last").unionByName(repeated)
                .groupBy(*same).agg(F.collect_set(F.struct("first", "last")).alias("spans")))
 
