@@ -9,6 +9,8 @@ from tidewatch.functions.casefold import fold_case
 from tidewatch.functions.hours import hour_of_file
 from tidewatch.operators.keywords import KeywordMatcher
 from tidewatch.plans.base import BASE_ROWS_SQL, base_rows, company_base_rows, file_hour_span
+from tidewatch.session import new_run_dir
+from tidewatch.sinks.tables import write_once
 from tidewatch.sources import tables
 
 def title_changes(lines: DataFrame, keywords: DataFrame) -> DataFrame:
@@ -59,10 +61,12 @@ def renamed_pages(lines: DataFrame, keywords: DataFrame) -> DataFrame:
 
     One title must begin with the other, ignoring case.  The longer title then
     begins with, or is, the tracked one, so only tracked titles are cut into
-    their beginnings, and both directions are equi-joins.
+    their beginnings, and both directions are equi-joins.  The lives of all
+    pages are written once and read for each side of both joins.
     """
     matcher = KeywordMatcher(keywords.select("keyword"))
-    pages = page_lives(lines).withColumn("title", fold_case("symbol")).withColumn("site", F.struct("project"))
+    lives = write_once(lines.sparkSession, new_run_dir(lines.sparkSession, "page-lives"), lambda: page_lives(lines))
+    pages = lives.withColumn("title", fold_case("symbol")).withColumn("site", F.struct("project"))
     ended = (matcher.matching(pages).join(following_hours(lines), F.col("last_hour") == F.col("hour_ts"))
              .select("site", "title", F.col("next_hour").alias("hour_ts"), F.col("symbol").alias("old_symbol"),
                      F.col("last_views").alias("old_views")).where("hour_ts IS NOT NULL"))
