@@ -137,6 +137,26 @@ def test_mixture_meets_every_target(corpus):
     assert (sources["target"] <= 2 * sources["size"] + 1e-6).all()
 
 
+def test_targets_are_shared_by_weight_until_none_is_above_its_limit(corpus):
+    rows, docs = corpus
+    sizes = {}
+    for _, text, source in rows:
+        sizes[source] = sizes.get(source, 0) + len(WORD.findall(text or ""))
+    names = sorted(sizes, key=lambda name: (name is None, name or ""))
+    for weights, share in (([5, 2, 1], 1.5), ([1, 90], 1.2), ([3], 2.5)):
+        weight = {name: weights[i % len(weights)] for i, name in enumerate(names)}
+        want, left, unfilled = {}, share * sum(sizes.values()), set(names)
+        while unfilled:
+            part = {name: left * weight[name] / sum(weight[n] for n in unfilled) for name in unfilled}
+            full = {name for name in unfilled if part[name] > 2 * sizes[name]}
+            want |= {name: 2.0 * sizes[name] for name in full} or part
+            left -= sum(2 * sizes[name] for name in full)
+            unfilled = unfilled - full if full else set()
+        got = mixing.mix_sources(docs.withColumn("size", mixing.count_words("text")), weights, share)
+        got = {r["source"]: r["target"] for r in got.select("source", "target").distinct().collect()}
+        assert got == pytest.approx(want)
+
+
 def test_packing_round_trip(corpus):
     tokenizers = pytest.importorskip("tokenizers")
     rows, docs = corpus
@@ -229,7 +249,6 @@ def test_page_tables_without_rows_and_with_clashing_names(spark):
     assert html_text.extract_text(pages.limit(0)).collect() == []
 
 
-
 def test_nearest_neighbours(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(300, 8)).tolist()
@@ -247,6 +266,32 @@ def test_nearest_neighbours(spark):
     assert got["query_id"].nunique() == 15
 
 
+def test_most_nearest_neighbours_are_found_in_small_leaves(spark):
+    """Each query opens a part of the leaves; clustered vectors have their neighbours in the first ones."""
+    rng = np.random.default_rng(11)
+    x = (np.repeat(rng.normal(size=(40, 16)), 50, axis=0) + 0.3 * rng.normal(size=(2000, 16))).astype(np.float32)
+    vectors = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<float>")
+    got = neighbours.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0, leaf_size=64, search_rows=1000,
+                                        search_share=0).toPandas()
+    x = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    found = 0
+    for query, hits in got.groupby("query_id"):
+        scores = x @ x[query]
+        assert np.allclose(hits["score"], scores[hits["vec_id"]], rtol=0, atol=1e-12)
+        scores[query] = -2
+        found += len(set(hits["vec_id"]) & set(np.argsort(-scores)[:5]))
+    assert got.groupby("query_id").size().eq(5).all() and found >= 0.9 * 5 * 100
+
+
+def test_vectors_of_other_lengths_and_extreme_sizes(spark):
+    rows = [(0, [1.0, 0.0], "x"), (1, [1e-30, 1e-31], "x"), (2, [1e30, -1e30], "x"), (3, [1.0], "x"), (4, [], "x"),
+            (5, [1.0, 0.0, 0.0], "x")]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>, query string")
+    got = neighbours.nearest_neighbours(vectors, F.lit(True)).orderBy("query_id", "rank").collect()
+    assert [(r["query_id"], r["vec_id"]) for r in got] == [(0, 1), (0, 2), (1, 0), (1, 2), (2, 0), (2, 1)]
+    assert got[0]["score"] == pytest.approx(1 / 1.01 ** 0.5) and got[1]["score"] == pytest.approx(0.5 ** 0.5)
+
+
 def test_queries_of_a_leaf_are_ranked_in_blocks(spark):
     visits = spark.range(2000).select(F.col("id").alias("query"), F.when(F.col("id") < 30, F.array(F.lit(1), F.lit(2)))
                                       .otherwise(F.array(F.lit(1))).alias("leaves"))
@@ -307,6 +352,19 @@ def test_texts_without_letters_have_no_language(spark):
     assert got == {1: "und", 2: "und", 3: "en"}
 
 
+def test_languages_are_those_of_the_nearest_centroid(spark, odd_dir):
+    docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
+    model = language.fit_languages(docs, per_language=40)
+    assert len(model.languages) == 3 * len(set(model.languages))
+    texts = {r["doc_id"]: r["text"] for r in docs.where(F.col("text").rlike("[a-z]") & (F.length("text") < 5000)).collect()}
+    for row in language.predict_languages(docs, model).where(F.col("doc_id").isin(list(texts)[:60])).collect():
+        vector = language.term_counts([texts[row["doc_id"]]])[0].astype(float) * model.idf
+        cosines = [float(vector @ c) / float(vector @ vector) ** 0.5 for c in model.centroids.astype(float)]
+        nearest = max(range(len(cosines)), key=cosines.__getitem__)
+        assert row["language"] == model.languages[nearest] and row["similarity"] == pytest.approx(cosines[nearest], abs=1e-5)
+        assert row["accepted"] == (1 - cosines[nearest] <= model.radius[nearest] + 1e-6)
+
+
 def test_very_long_chats_are_kept_whole(spark):
     text = F.repeat(F.lit("</s>made up "), 1_800_000)
     turns = F.array(F.struct(F.lit("user").alias("role"), text.alias("content")),

@@ -101,7 +101,8 @@ def matrix(vectors: pd.Series, dtype: type = np.float32) -> np.ndarray:
 
 
 def unit(x: np.ndarray) -> np.ndarray:
-    return x / np.linalg.norm(x, axis=1, keepdims=True)
+    """Rows of length 1.  Squares are added in double precision, where those of a ``float`` neither vanish nor overflow."""
+    return (x / np.linalg.norm(x.astype(np.float64), axis=1, keepdims=True)).astype(x.dtype)
 
 
 def usable(vector: str) -> F.Column:
@@ -135,8 +136,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: F.Column, k: int = 5, key:
     double precision; ties go to the smaller key.  Vectors that are null, zero
     or hold null or non-finite components take no part.  Equal vectors are
     filed once with their ``k + 1`` smallest keys, which is all that any query
-    can need, so a common vector does not fill a leaf.  All vectors must have
-    one length.
+    can need, so a common vector does not fill a leaf.  Vectors of another length
+    than most distinct ones have take no part either.
 
     A query opens leaves until they hold ``search_rows`` entries or the share
     ``search_share`` of all vectors, whichever is more; a vector counts once
@@ -154,7 +155,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: F.Column, k: int = 5, key:
     distinct = materialize(
         rows.select("id", "v").withColumn("n", F.row_number().over(first)).where(F.col("n") <= k + 1)
         .groupBy("v").agg(F.sort_array(F.collect_list("id")).alias("ids")), "vectors")
-    count = distinct.count()
+    lengths = distinct.groupBy(F.size("v").alias("length")).agg(F.count(F.lit(1)).alias("vectors"))
+    usual = lengths.orderBy(F.desc("vectors"), "length").first()
+    length, count = usual or (0, 0)
+    rows, distinct = (table.where(F.size("v") == length) for table in (rows, distinct))
     share = min(1.0, sample_rows / max(count, 1))
     sample = distinct.where(unit_hash("v", seed=seed) < share).select("v").toPandas()
     if sample.empty:
