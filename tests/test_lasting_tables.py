@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tests.helpers import FIVE, HOUR_16, example_lines, hour_file, lines_of
 from tests.oracle import assert_same_rows
 from tidewatch import schemas
+from tidewatch.operators.loading import load_dump_lines
 from tidewatch.plans.archive import PageArchive
+from tidewatch.plans.backfill import backfill_keywords
 from tidewatch.plans.base import base_rows
 from tidewatch.plans.corrections import correct_relanded, corrected_rows
 from tidewatch.plans.stage import load_requested_hours
@@ -103,3 +105,19 @@ def test_requested_stage_load_adds_nothing_twice(spark, odd_dir, tmp_path):
     assert_same_rows(again.toPandas(), report)
     later = load_requested_hours(table, *sources, str(tmp_path / "later")).toPandas()
     assert later["inserted"].sum() == 0 and table.read().count() == loaded
+
+
+def test_a_keyword_added_later_ends_in_the_same_ids(spark, tmp_path, copies):
+    """The backfill runs twice, as after a stop; the second run appends nothing."""
+    keywords = spark.createDataFrame(FIVE, schemas.TABLES["tracked_keywords"])
+    added, typed = keywords.where("keyword = 'Apple'"), ParsedLines(spark, str(tmp_path / "lines"))
+    typed.add(copies)
+    whole, late = FactTable(spark, str(tmp_path / "whole")), FactTable(spark, str(tmp_path / "late"))
+    load_dump_lines(whole, copies, keywords)
+    load_dump_lines(late, copies, keywords.where("keyword <> 'Apple'"))
+    before = late.read().count()
+    for _ in range(2):
+        new = backfill_keywords(late, typed.rows(), added, str(tmp_path / "backfill"))
+        assert new.count() == late.read().count() - before > 0
+    assert new.where("lower(symbol) NOT LIKE '%apple%'").isEmpty()
+    assert_same_rows(late.read().toPandas(), whole.read().toPandas())
