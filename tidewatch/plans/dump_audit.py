@@ -48,21 +48,27 @@ def malformed_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame
 def relanded_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files landed more than once, and whether every copy has the same content.
 
-    Only the text of files with several copies is compared.  The copies agree
-    when each of their numbered lines is in all of them.
+    Only files with several copies are compared, by two 64-bit hashes of each
+    numbered line.  They are added up per copy, so no task holds text.
     """
     lines = tables.dump_lines(spark, tables_dir)
     files = (lines.select("file_name", "landed_at").distinct().groupBy("file_name")
              .agg(F.count(F.lit(1)).alias("copies"), F.min("landed_at").alias("first_landed_at"),
                   F.max("landed_at").alias("last_landed_at"))
              .where(F.col("copies") >= 2))
-    held = (lines.join(files.select("file_name"), "file_name", "left_semi")
-            .select("file_name", "line_no", "line", "landed_at").distinct()
-            .groupBy("file_name", "line_no", "line").agg(F.count(F.lit(1)).alias("_in")))
-    fewest = held.groupBy("file_name").agg(F.min("_in").alias("_in"))
-    return (files.join(fewest, "file_name")
-            .select("file_name", "copies", "first_landed_at", "last_landed_at",
-                    (F.col("_in") == F.col("copies")).alias("same_content")))
+    # Written first: its size is then known, and while it is small the lines are not shuffled to be joined.
+    path = new_run_dir(spark, "relanded")
+    write_table(files, path)
+    files = spark.read.schema(files.schema).parquet(path)
+    hashed = (lines.join(files.select("file_name"), "file_name", "left_semi")
+              .select("file_name", "landed_at", F.xxhash64("line_no", "line").alias("_a"),
+                      F.xxhash64("line", "line_no").alias("_b")).distinct())
+    contents = (hashed.groupBy("file_name", "landed_at")
+                .agg(F.count(F.lit(1)).alias("_n"), F.bit_xor("_a").alias("_a"), F.bit_xor("_b").alias("_b")))
+    content = F.struct("_n", "_a", "_b")
+    same = contents.groupBy("file_name").agg((F.min(content) == F.max(content)).alias("same_content"))
+    return (files.join(same, "file_name")
+            .select("file_name", "copies", "first_landed_at", "last_landed_at", "same_content"))
 
 
 def late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
